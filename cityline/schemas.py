@@ -92,3 +92,16 @@ STANDARD_STATUSES = ["Open", "Closed", "Duplicate", "Closed -Incomplete"]
 CLOSED_STATUS = "Closed"
 # Channel assigned when a description has no mapping.
 DEFAULT_CHANNEL = "other"
+
+# The feed record's fields in their declared order: the 14 kept fields in raw order, then the
+# required fields that are dropped, then the optional dropped fields. Parsed records carry one
+# text column per field in this order; fields a field list adds beyond these follow by name.
+API_FIELD_ORDER = [
+    "sr_number", "sr_status_desc", "sr_type_desc", "sr_method_received_desc",
+    "sr_created_date", "sr_status_date", "sr_updated_date",
+    "sr_location_county", "sr_location_city", "sr_location_zip_code",
+    "sr_location_x", "sr_location_y", "sr_location_lat", "sr_location_long",
+    "sr_location", "sr_location_lat_long", "sr_location_map_tile", "sr_location_map_page",
+    "sr_location_street_name",
+    "sr_location_street_number", "sr_location_council_district",
+]
