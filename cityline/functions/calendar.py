@@ -49,3 +49,16 @@ def iso_weekday(ts: Column | str) -> Column:
 def week_start(ts: Column | str) -> Column:
     """The Monday on or before the timestamp's date."""
     return F.date_trunc("week", F.to_date(_col(ts)).cast("timestamp_ntz")).cast("date")
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """The UTC wall-clock time of an instant (``TIMESTAMP``) as ``TIMESTAMP_NTZ``, whatever the
+    session time zone."""
+    seconds = (F.unix_micros(_col(instant)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock timestamp truncated to the hour, staying ``TIMESTAMP_NTZ``."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
