@@ -83,3 +83,15 @@ CAST_ERRORS_SQL = " UNION ALL ".join(
     f"WHERE {f} IS NOT NULL AND ({(_TS_SQL if kind == 'ts' else _DBL_SQL).format(c=f)}) IS NULL"
     for f, kind in [("sr_created_date", "ts"), ("sr_status_date", "ts"), ("sr_updated_date", "ts"),
                     ("sr_location_x", "d"), ("sr_location_y", "d"), ("sr_location_lat", "d"), ("sr_location_long", "d")])
+
+QUARANTINE_SQL = """
+WITH q AS (
+  SELECT page_id, record_index, sr_number AS request_id, key_count,
+         list_sort(list_filter((SELECT list(api_field) FROM field_specs WHERE required),
+                               lambda f: NOT list_contains(json_keys(rec), f))) AS missing_fields
+  FROM r
+)
+SELECT page_id, record_index, request_id, key_count, missing_fields,
+       CASE WHEN key_count < 20 AND len(missing_fields) > 0 THEN 'both' WHEN key_count < 20 THEN 'narrow'
+            ELSE 'missing' END AS reason
+FROM q WHERE key_count < 20 OR len(missing_fields) > 0"""

@@ -187,3 +187,36 @@ def duplicate_request_clusters(stage: DataFrame, max_metres: float = 100.0, max_
     return (sized.filter(F.col("cluster_size") >= 2)
             .select(*[F.col(f"node.{c}").alias(c) for c in cols],
                     F.col("label.request_id").alias("cluster_id"), F.col("cluster_size").cast("long")))
+
+
+# Reference statements in DuckDB SQL over a ``stage`` relation, written independently of the
+# DataFrame code above and used to test it.
+GEO_GRID_DENSITY_SQL = """
+WITH c AS (
+  SELECT CAST(floor(location_lat * 100) AS BIGINT) AS cell_lat, CAST(floor(location_long * 100) AS BIGINT) AS cell_long,
+         type_desc, count(*) AS n
+  FROM stage WHERE NOT (location_lat = 0.0 AND location_long = 0.0) GROUP BY ALL
+), r AS (
+  SELECT *, sum(n) OVER (PARTITION BY cell_lat, cell_long) AS requests,
+         row_number() OVER (PARTITION BY cell_lat, cell_long ORDER BY n DESC, type_desc ASC) AS pos
+  FROM c
+)
+SELECT cell_lat, cell_long, CAST(requests AS BIGINT) AS requests, type_desc AS top_type, n AS top_type_requests
+FROM r WHERE pos = 1"""
+
+REPEAT_REQUESTS_SAME_PLACE_SQL = """
+WITH s AS (SELECT request_id, type_desc, created_date, location_lat, location_long FROM stage
+           WHERE NOT (location_lat = 0.0 AND location_long = 0.0)),
+p AS (
+  SELECT a.request_id, a.type_desc, a.created_date, b.request_id AS previous_request_id,
+         b.created_date AS previous_created_date,
+         row_number() OVER (PARTITION BY a.request_id, a.type_desc, a.created_date, a.location_lat, a.location_long
+                            ORDER BY b.created_date DESC, b.request_id DESC) AS rn
+  FROM s a JOIN s b ON a.type_desc = b.type_desc AND a.location_lat = b.location_lat
+    AND a.location_long = b.location_long AND b.created_date < a.created_date
+    AND b.created_date >= a.created_date - INTERVAL 30 DAY
+)
+SELECT p.request_id, p.type_desc, p.created_date, previous_request_id, previous_created_date,
+       CAST(floor(epoch_us(p.created_date - previous_created_date) / 3600000000) AS BIGINT) AS gap_hours
+FROM p JOIN s USING (request_id, type_desc, created_date)
+WHERE rn = 1"""

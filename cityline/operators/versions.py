@@ -174,3 +174,54 @@ WITH u AS (
 )
 SELECT {", ".join(schemas.RAW_COLUMNS)}, CASE WHEN src = 1 THEN 'feed' ELSE 'raw' END AS source, fetched_at
 FROM ranked WHERE rn = 1"""
+
+STALE_FEED_UPDATES_SQL = """
+WITH rmax AS (SELECT request_id, max(updated_date) AS raw_max FROM raw_requests GROUP BY 1),
+f AS (
+  SELECT feed.*, max(updated_date) OVER (PARTITION BY request_id ORDER BY fetched_at, page_id, record_index
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS feed_max
+  FROM feed
+), s AS (
+  SELECT f.*, CASE WHEN raw_max IS NULL THEN feed_max WHEN feed_max IS NULL THEN raw_max
+                   ELSE greatest(raw_max, feed_max) END AS newest_seen
+  FROM f LEFT JOIN rmax USING (request_id)
+)
+SELECT request_id, page_id, record_index, fetched_at, updated_date, newest_seen,
+       CAST(floor(epoch_us(newest_seen - updated_date) / 3600000000) AS BIGINT) AS lag_hours
+FROM s WHERE updated_date IS NOT NULL AND updated_date < newest_seen"""
+
+CHANGE_CAPTURE_SQL = f"""
+WITH ids AS (SELECT DISTINCT request_id FROM feed),
+before AS ({LATEST_REQUEST_VERSIONS_SQL}),
+u AS (
+  SELECT {", ".join(schemas.RAW_COLUMNS)}, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS fetched_at,
+         CAST(NULL AS BIGINT) AS page_id, CAST(NULL AS INTEGER) AS record_index FROM raw_requests
+  UNION ALL
+  SELECT {", ".join(schemas.RAW_COLUMNS)}, 1, fetched_at, page_id, record_index FROM feed
+), after AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY updated_date DESC NULLS LAST, src DESC,
+                               fetched_at DESC NULLS LAST, page_id DESC NULLS LAST, record_index DESC NULLS LAST,
+                               status_date DESC NULLS LAST, {_TIE_BREAK_SQL}) AS rn FROM u) WHERE rn = 1
+)
+SELECT ids.request_id,
+       CASE WHEN b.request_id IS NULL THEN 'new'
+            WHEN {" AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in PAYLOAD)} THEN 'unchanged'
+            WHEN b.status_desc IS DISTINCT FROM a.status_desc THEN 'status_changed'
+            ELSE 'changed' END AS change_kind,
+       b.status_desc AS old_status, a.status_desc AS new_status
+FROM ids LEFT JOIN before b USING (request_id) JOIN after a USING (request_id)"""
+
+LATE_NEW_REQUESTS_SQL = """
+WITH c AS (
+  SELECT sr_number AS request_id, fetched_at, page_id, record_index,
+         CASE WHEN regexp_full_match(sr_created_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?)?')
+              THEN TRY_CAST(sr_created_date AS TIMESTAMP) END AS created_date
+  FROM r WHERE sr_number IS NOT NULL
+), f AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at, page_id, record_index) AS rn
+  FROM c WHERE created_date IS NOT NULL
+)
+SELECT request_id, created_date, fetched_at AS first_fetched_at,
+       CAST(CAST(timezone('UTC', fetched_at) AS DATE) - CAST(created_date AS DATE) AS INTEGER) AS lag_days
+FROM f WHERE rn = 1 AND request_id NOT IN (SELECT request_id FROM raw_requests)
+  AND CAST(timezone('UTC', fetched_at) AS DATE) - CAST(created_date AS DATE) > 2"""

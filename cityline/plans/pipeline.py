@@ -188,3 +188,12 @@ def merge_and_publish(wh: Warehouse, current: DataFrame, pages: DataFrame, specs
     publish_changed_months(wh, wh.spark.table(f"{wh.raw_db}.{CURRENT_TABLE}"), lookups)
     return wh.main_table()
 
+
+
+# Reference statements in DuckDB SQL over a ``stage`` relation: the main table's rows, and the
+# rows of the two layout-aware reads with their default parameters.
+MAIN_ROWS_SQL = "SELECT *, CAST(date_trunc('month', created_date) AS DATE) AS created_month FROM stage"
+MONTH_RANGE_READ_SQL = (MAIN_ROWS_SQL + " WHERE created_date >= TIMESTAMP '2021-03-15 00:00:00'"
+                        " AND created_date < TIMESTAMP '2021-06-01 00:00:00'")
+CHANNEL_MONTH_READ_SQL = (MAIN_ROWS_SQL + " WHERE CAST(date_trunc('month', created_date) AS DATE) = DATE '2022-07-01'"
+                          " AND method_received = 'phone'")

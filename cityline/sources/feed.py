@@ -215,7 +215,7 @@ WITH p AS (
          json_extract(body, '$[' || i || ']') AS rec
   FROM chosen, range(CAST(json_array_length(body) AS BIGINT)) t(i)
 )
-SELECT pull_id, page_offset, page_id, fetched_at, record_index,
+SELECT pull_id, page_offset, page_id, fetched_at, record_index, rec,
        CAST(len(json_keys(rec)) AS INTEGER) AS key_count,
        {", ".join(f"json_extract_string(rec, '$.{f}') AS {f}" for f in _FIELD_NAMES)}
 FROM recs"""
@@ -223,3 +223,20 @@ FROM recs"""
 PARSE_FEED_RECORDS_SQL = f"""
 WITH r AS ({CHOSEN_RECORDS_SQL})
 SELECT pull_id, page_offset, page_id, record_index, key_count, {", ".join(_FIELD_NAMES)} FROM r"""
+
+FETCH_ERROR_SUMMARY_SQL = """
+WITH p AS (
+  SELECT *, status_code = 200 AND coalesce(try(json_valid(body)), false) AND json_type(body) = 'ARRAY' AS usable
+  FROM api_pages
+)
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, status_code, usable, count(*) AS fetches,
+       CAST(coalesce(sum(CASE WHEN usable THEN json_array_length(body) END), 0) AS BIGINT) AS records
+FROM p GROUP BY ALL"""
+
+
+def records_cte_sql(body: str) -> str:
+    """Prefix a statement over ``r`` with the chosen records as a common table expression."""
+    text = body.strip()
+    if text[:5].upper() == "WITH ":
+        return f"WITH r AS ({CHOSEN_RECORDS_SQL}),\n{text[5:]}"
+    return f"WITH r AS ({CHOSEN_RECORDS_SQL})\n{text}"

@@ -21,3 +21,19 @@ CASES = [
 def test_feed_job_matches_sql(spark, request, tables, job, sql):
     d = request.getfixturevalue(tables)
     assert_same_rows(job(spark, d), duckdb_rows(d, sql))
+
+
+MORE = [
+    (feed_jobs.ingest_record_quarantine, feed.records_cte_sql(conform.QUARANTINE_SQL)),
+    (feed_jobs.fetch_error_summary, feed.FETCH_ERROR_SUMMARY_SQL),
+    (feed_jobs.stale_feed_updates, versions.feed_cte_sql(versions.STALE_FEED_UPDATES_SQL)),
+    (feed_jobs.change_capture_summary, versions.feed_cte_sql(versions.CHANGE_CAPTURE_SQL)),
+    (feed_jobs.late_new_requests, feed.records_cte_sql(versions.LATE_NEW_REQUESTS_SQL)),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_more_feed_jobs_match_sql(spark, request, tables, job, sql):
+    d = request.getfixturevalue(tables)
+    assert_same_rows(job(spark, d), duckdb_rows(d, sql))

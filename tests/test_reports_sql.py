@@ -60,3 +60,18 @@ def test_stage_rows_match_sql(spark, request, tables):
 def test_report_matches_sql(spark, request, tables, job, sql):
     d = request.getfixturevalue(tables)
     assert_same_rows(job(spark, d), duckdb_rows(d, sql))
+
+
+def test_geo_grid_density_matches_sql(spark, sf001):
+    from cityline.operators import geo
+    from cityline.plans import analytics
+    assert_same_rows(analytics.geo_grid_density(spark, sf001), duckdb_rows(sf001, stage_cte_sql(geo.GEO_GRID_DENSITY_SQL)))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_repeat_requests_match_sql(spark, request, tables):
+    from cityline.operators import geo
+    from cityline.plans import analytics
+    d = request.getfixturevalue(tables)
+    assert_same_rows(analytics.repeat_requests_same_place(spark, d),
+                     duckdb_rows(d, stage_cte_sql(geo.REPEAT_REQUESTS_SAME_PLACE_SQL)))
