@@ -99,15 +99,16 @@ class IngestStopped(RuntimeError):
 
 
 def resumable_ingest(wh: Warehouse, pages: DataFrame, specs: list[feed.FieldSpec], run: str,
-                     stop_after: int | None = None) -> DataFrame:
-    """Ingest that can be stopped after any pull, or inside one, and restarted any number of times.
+                     stop_after: int | None = None, pulls_per_batch: int = 16) -> DataFrame:
+    """Ingest that can be stopped after any batch, or inside one, and restarted any number of times.
 
     Progress is a ledger dataset of landed (pull, offset, page) keys under the run's folder.
-    Each pull's not-yet-landed chosen pages are written as one batch folder, and only then
-    recorded in the ledger; a batch written but not recorded is ignored and landed again, so
-    every page counts exactly once. When all pulls are landed, the recorded batches are
-    compacted into a raw version and the raw table is repointed: readers of the table never
-    see a partly landed run.
+    The chosen pages not yet in the ledger are landed in batches of up to ``pulls_per_batch``
+    pulls: each batch's rows are written to their own folder and only then recorded in the
+    ledger, so a batch written but not recorded is ignored and landed again, and every page
+    counts exactly once. When all pages are landed, the recorded batches are compacted into a
+    raw version and the raw table is repointed: readers never see a partly landed run.
+    ``stop_after`` stops the run after that many batches (for exercising restarts).
     """
     base = f"{wh.root}/ingest-runs/{run}"
     ledger_path = f"{base}/{LEDGER}"
@@ -125,20 +126,19 @@ def resumable_ingest(wh: Warehouse, pages: DataFrame, specs: list[feed.FieldSpec
                 return spark.createDataFrame([], ledger_schema)
             raise
 
-    pulls = [r["pull_id"] for r in chosen.select("pull_id").distinct().orderBy("pull_id").collect()]
-    done = 0
-    for pull in pulls:
-        todo = chosen.filter(F.col("pull_id") == pull).join(landed(), ["pull_id", "page_offset"], "left_anti")
-        if todo.isEmpty():
-            continue
+    todo = chosen.join(landed(), ["pull_id", "page_offset"], "left_anti").cache()
+    pulls = [r["pull_id"] for r in todo.select("pull_id").distinct().orderBy("pull_id").collect()]
+    groups = [pulls[i:i + pulls_per_batch] for i in range(0, len(pulls), pulls_per_batch)]
+    for done, group in enumerate(groups):
         if stop_after is not None and done >= stop_after:
-            raise IngestStopped(f"stopped before pull {pull}")
+            todo.unpersist()
+            raise IngestStopped(f"stopped before pulls {group[0]}..{group[-1]}")
         batch = f"{base}/batches/{wh.new_version('b').rsplit('/', 1)[1]}"
-        todo_ids = todo.select("page_id")
-        recs = feed.feed_records(pages.filter(F.col("pull_id") == pull), specs, check=False)
-        recs.join(todo_ids, "page_id", "left_semi").select(*conform.raw_columns(specs)).write.parquet(batch)
-        todo.select("pull_id", "page_offset", "page_id", F.lit(batch).alias("batch")).write.mode("append").parquet(ledger_path)
-        done += 1
+        part = todo.filter(F.col("pull_id").isin(group))
+        recs = feed.feed_records(pages.filter(F.col("pull_id").isin(group)), specs, check=False)
+        recs.join(part.select("page_id"), "page_id", "left_semi").select(*conform.raw_columns(specs)).write.parquet(batch)
+        part.select("pull_id", "page_offset", "page_id", F.lit(batch).alias("batch")).write.mode("append").parquet(ledger_path)
+    todo.unpersist()
     batches = [r["batch"] for r in landed().select("batch").distinct().collect()]
     rows = spark.read.schema(schemas.RAW_SCHEMA).parquet(*batches) if batches else \
         spark.createDataFrame([], schemas.RAW_SCHEMA)

@@ -76,11 +76,11 @@ def ingest_feed_pages(spark: SparkSession, tables_dir: str, strict: bool = False
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest that is stopped after its first pull and then restarted until it completes."""
+    """Ingest that is stopped after its first batch of pulls and then restarted until it completes."""
     wh = _warehouse(spark, root)
     pages, specs = tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir)
     try:
-        pipeline.resumable_ingest(wh, pages, specs, run="weekly", stop_after=1)
+        pipeline.resumable_ingest(wh, pages, specs, run="weekly", stop_after=1, pulls_per_batch=1)
     except pipeline.IngestStopped:
         pass
     return pipeline.resumable_ingest(wh, pages, specs, run="weekly")

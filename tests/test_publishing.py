@@ -110,7 +110,7 @@ def test_resumed_ingest_equals_one_run(spark, sf001):
     specs = feed.load_field_specs(tables.read_field_specs(spark, sf001))
     for stop in (1, 2):
         with pytest.raises(pipeline.IngestStopped):
-            pipeline.resumable_ingest(wh, pages, specs, run="r", stop_after=stop - 1 if stop > 1 else 1)
+            pipeline.resumable_ingest(wh, pages, specs, run="r", stop_after=1, pulls_per_batch=1)
     final = pipeline.resumable_ingest(wh, pages, specs, run="r")
     once = feed_jobs.feed_raw_rows(spark, sf001)
     assert final.exceptAll(once).count() == 0 and once.exceptAll(final).count() == 0
