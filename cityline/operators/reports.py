@@ -27,6 +27,21 @@ def _with_share(agg: DataFrame, count_col: str = "requests", share_col: str = "s
     return agg.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(w))
 
 
+def count_by(stage: DataFrame, dims: list[str]) -> DataFrame:
+    """Rows per combination of ``dims`` (channel, status, type or any other columns)."""
+    return stage.groupBy(*dims).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def volume_over_time(stage: DataFrame, grain: str = "month", dims: list[str] | None = None) -> DataFrame:
+    """Rows and closed rows per period of creation (``day``, ``week``, ``month`` or ``year``),
+    optionally per category; periods are dates (the first day of the period)."""
+    d = F.to_date("created_date")
+    period = {"day": d, "week": calendar.week_start("created_date"), "month": F.trunc(d, "month"),
+              "year": F.trunc(d, "year")}[grain]
+    return (stage.groupBy(period.alias(f"created_{grain}"), *(dims or []))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count(F.col(DURATION)).alias("closed")))
+
+
 def count_with_share(stage: DataFrame, dim: str) -> DataFrame:
     """Rows per distinct value of ``dim`` and each value's share of all rows."""
     agg = stage.groupBy(dim).agg(F.count(F.lit(1)).alias("requests"))
@@ -35,13 +50,11 @@ def count_with_share(stage: DataFrame, dim: str) -> DataFrame:
 
 def monthly_volume(stage: DataFrame) -> DataFrame:
     """Rows and closed rows per creation month (first day of the month); no gap filling."""
-    return (stage.groupBy(calendar.month_start("created_date").alias("created_month"))
-            .agg(F.count(F.lit(1)).alias("requests"), F.count(F.col(DURATION)).alias("closed")))
+    return volume_over_time(stage, "month")
 
 
 def monthly_volume_by_type(stage: DataFrame) -> DataFrame:
-    return (stage.groupBy(calendar.month_start("created_date").alias("created_month"), "type_desc")
-            .agg(F.count(F.lit(1)).alias("requests"), F.count(F.col(DURATION)).alias("closed")))
+    return volume_over_time(stage, "month", ["type_desc"])
 
 
 def duration_stats(stage: DataFrame, dims: list[str], with_requests: bool = False,

@@ -52,6 +52,14 @@ def refresh_weekly(wh: Warehouse, raw: DataFrame, lookups: Lookups) -> DataFrame
     return wh.main_table()
 
 
+def refresh_from_feed(wh: Warehouse, pages: DataFrame, specs: list[feed.FieldSpec], lookups: Lookups,
+                      strict: bool = False) -> DataFrame:
+    """The full reload from the feed: ingest the pages into raw, transform, publish - in order,
+    each step reading what the previous one stored, and stopping at the first failure."""
+    ingest(wh, pages, specs, strict=strict)
+    return refresh_weekly(wh, wh.spark.table(f"{wh.raw_db}.{RAW_TABLE}"), lookups)
+
+
 def month_range(main: DataFrame, from_ts: dt.datetime, to_ts: dt.datetime) -> DataFrame:
     """Rows with ``from_ts <= created_date < to_ts``, scanning only overlapping month partitions.
 

@@ -123,3 +123,13 @@ def test_incremental_publish_equals_full_republish(spark, sf001):
     merged = feed_jobs.upsert_daily_changes(spark, sf001).select(*schemas.RAW_COLUMNS)
     expect = with_created_month(transform(merged, lookups(spark, sf001)))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_refresh_from_feed_publishes_staged_feed(spark, sf001):
+    from cityline.operators.stage import transform, with_created_month
+    wh = Warehouse(spark, _root())
+    pages = tables.read_api_pages(spark, sf001)
+    specs = feed.load_field_specs(tables.read_field_specs(spark, sf001))
+    main = pipeline.refresh_from_feed(wh, pages, specs, lookups(spark, sf001))
+    expect = with_created_month(transform(feed_jobs.feed_raw_rows(spark, sf001), lookups(spark, sf001)))
+    assert main.exceptAll(expect).count() == 0 and expect.exceptAll(main).count() == 0
