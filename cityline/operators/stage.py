@@ -86,32 +86,38 @@ def _city_alias_sql(column: str) -> str:
             f"AND m.source_value = {column}), {column})")
 
 
-# Stage rows written independently in DuckDB SQL over the views raw_requests and code_map:
-# the reference statement the stage transform is tested against. Title-casing splits on the
-# space character only, lower-cases everything and upper-cases each word's first letter.
-STAGE_ROWS_SQL = f"""
+# Stage rows written independently in DuckDB SQL over a relation of raw rows (``raw_requests``
+# by default) and the view code_map: the reference statement the stage transform is tested
+# against. Title-casing splits on the space character only, lower-cases everything and
+# upper-cases each word's first letter.
+def stage_rows_sql(options: StageOptions = StageOptions(), source: str = "raw_requests") -> str:
+    kept = [c for c in schemas.RAW_COLUMNS if not options.narrow_drop or c in schemas.RAW_COLUMNS_KEPT_IN_STAGE]
+    conds = [(_not_blank_double_sql(c) if c in schemas.RAW_DOUBLE_COLUMNS else f"{c} IS NOT NULL") for c in kept]
+
+    def alias(c: str) -> str:
+        if options.city_only_aliases and c != "location_city":
+            return c
+        return _city_alias_sql(c)
+    month_key = ("strftime(created_date, '%Y%m')" if options.pad_month_key
+                 else "CAST(year(created_date) AS VARCHAR) || CAST(month(created_date) AS VARCHAR)")
+    return f"""
 WITH kept AS (
-  SELECT * FROM raw_requests
-  WHERE request_id IS NOT NULL AND status_desc IS NOT NULL AND type_desc IS NOT NULL
-    AND method_received_desc IS NOT NULL AND created_date IS NOT NULL AND status_date IS NOT NULL
-    AND updated_date IS NOT NULL AND location_county IS NOT NULL AND location_city IS NOT NULL
-    AND location_zip_code IS NOT NULL
-    AND {_not_blank_double_sql('location_x')} AND {_not_blank_double_sql('location_y')}
-    AND {_not_blank_double_sql('location_lat')} AND {_not_blank_double_sql('location_long')}
+  SELECT * FROM {source}
+  WHERE {" AND ".join(conds)}
 ), titled AS (
   SELECT * REPLACE (
     array_to_string(list_transform(string_split(location_city, ' '),
                                    lambda w: upper(substring(w, 1, 1)) || lower(substring(w, 2))), ' ') AS location_city)
   FROM kept
 ), aliased AS (
-  SELECT {_city_alias_sql('request_id')} AS request_id,
-         {_city_alias_sql('status_desc')} AS status_desc,
-         {_city_alias_sql('type_desc')} AS type_desc,
-         {_city_alias_sql('method_received_desc')} AS method_received_desc,
+  SELECT {alias('request_id')} AS request_id,
+         {alias('status_desc')} AS status_desc,
+         {alias('type_desc')} AS type_desc,
+         {alias('method_received_desc')} AS method_received_desc,
          created_date, status_date,
-         {_city_alias_sql('location_county')} AS location_county,
-         {_city_alias_sql('location_city')} AS location_city,
-         {_city_alias_sql('location_zip_code')} AS location_zip_code,
+         {alias('location_county')} AS location_county,
+         {alias('location_city')} AS location_city,
+         {alias('location_zip_code')} AS location_zip_code,
          location_lat, location_long
   FROM titled
 ), statused AS (
@@ -123,7 +129,7 @@ SELECT request_id, status_desc, type_desc,
        coalesce((SELECT max(m.target_value) FROM code_map m WHERE m.map_name = 'channel'
                  AND m.source_value = statused.method_received_desc), 'other') AS method_received,
        method_received_desc, created_date,
-       CAST(year(created_date) AS VARCHAR) || CAST(month(created_date) AS VARCHAR) AS month_created,
+       {month_key} AS month_created,
        strftime(created_date, '%B') AS month,
        CAST(year(created_date) AS BIGINT) AS year,
        status_date,
@@ -135,6 +141,10 @@ FROM statused
 """
 
 
+STAGE_ROWS_SQL = stage_rows_sql()
+TRANSFORM_WITH_FIXES_SQL = stage_rows_sql(FIXED)
+
+
 def stage_cte_sql(body: str) -> str:
     """Prefix a statement over ``stage`` with the stage rows as a common table expression."""
     text = body.strip()

@@ -225,3 +225,35 @@ SELECT request_id, created_date, fetched_at AS first_fetched_at,
        CAST(CAST(timezone('UTC', fetched_at) AS DATE) - CAST(created_date AS DATE) AS INTEGER) AS lag_days
 FROM f WHERE rn = 1 AND request_id NOT IN (SELECT request_id FROM raw_requests)
   AND CAST(timezone('UTC', fetched_at) AS DATE) - CAST(created_date AS DATE) > 2"""
+
+
+_VERSION_ORDER_SQL = ("updated_date, src, fetched_at NULLS FIRST, status_date NULLS FIRST, status_desc NULLS FIRST, "
+                      "type_desc NULLS FIRST, method_received_desc NULLS FIRST, created_date NULLS FIRST, "
+                      "location_county NULLS FIRST, location_city NULLS FIRST, location_zip_code NULLS FIRST, "
+                      "location_x NULLS FIRST, location_y NULLS FIRST, location_lat NULLS FIRST, location_long NULLS FIRST")
+
+REQUEST_VERSION_HISTORY_SQL = f"""
+WITH u AS (
+  SELECT {", ".join(schemas.RAW_COLUMNS)}, 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS fetched_at FROM raw_requests
+  UNION ALL
+  SELECT {", ".join(schemas.RAW_COLUMNS)}, 1, fetched_at FROM feed
+), v AS (
+  SELECT {", ".join(schemas.RAW_COLUMNS)}, arg_min(src, (src, coalesce(fetched_at, TIMESTAMPTZ '0001-01-01'))) AS src,
+         arg_min(fetched_at, (src, coalesce(fetched_at, TIMESTAMPTZ '0001-01-01'))) AS fetched_at
+  FROM u WHERE updated_date IS NOT NULL GROUP BY ALL
+), n AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY {_VERSION_ORDER_SQL}) AS INTEGER) AS version_no,
+         lead(updated_date) OVER (PARTITION BY request_id ORDER BY {_VERSION_ORDER_SQL}) AS valid_to
+  FROM v
+)
+SELECT request_id, version_no, status_desc, status_date, updated_date AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM n"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH h AS ({REQUEST_VERSION_HISTORY_SQL}),
+p AS (SELECT a.request_id, a.status_desc AS from_status, b.status_desc AS to_status
+      FROM h a JOIN h b ON a.request_id = b.request_id AND b.version_no = a.version_no + 1
+      WHERE a.status_desc IS DISTINCT FROM b.status_desc)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT request_id) AS requests
+FROM p GROUP BY ALL"""

@@ -205,3 +205,20 @@ MONTH_RANGE_READ_SQL = (MAIN_ROWS_SQL + " WHERE created_date >= TIMESTAMP '2021-
                         " AND created_date < TIMESTAMP '2021-06-01 00:00:00'")
 CHANNEL_MONTH_READ_SQL = (MAIN_ROWS_SQL + " WHERE CAST(date_trunc('month', created_date) AS DATE) = DATE '2022-07-01'"
                           " AND method_received = 'phone'")
+
+# Reference statement in DuckDB SQL: the main table after a merge of the feed into the current
+# requests (``feed_cte_sql`` provides ``feed``), i.e. the stage rows of the merged requests.
+def merged_main_rows_sql() -> str:
+    from cityline.operators.stage import stage_rows_sql
+    from cityline.operators.versions import UPSERT_SQL, feed_cte_sql
+    stage = stage_rows_sql(source="merged")
+    return feed_cte_sql(f"""WITH merged AS ({UPSERT_SQL}),
+stage AS ({stage})
+{MAIN_ROWS_SQL}""")
+
+
+def feed_delta_rows_sql() -> str:
+    from cityline.operators.conform import RAW_FROM_RECORDS_SQL
+    from cityline.operators.stage import stage_rows_sql
+    from cityline.sources.feed import records_cte_sql
+    return records_cte_sql(f"WITH feedraw AS ({RAW_FROM_RECORDS_SQL})\nSELECT * FROM ({stage_rows_sql(source='feedraw')})")

@@ -197,7 +197,12 @@ def feed_unknown_fields(pages: DataFrame, specs: list[FieldSpec]) -> DataFrame:
 # independently of the DataFrame code above and used to test it.
 _FIELD_NAMES = API_FIELD_ORDER
 
-CHOSEN_RECORDS_SQL = f"""
+def records_sql(latest_fetch: bool = True, cut_at_end: bool = True) -> str:
+    """Records of the chosen fetch per (pull, offset): the latest usable one below the pull's
+    end page (batch parsing), or the first usable one with no cut-off (streamed landing)."""
+    order = "fetched_at DESC, page_id DESC" if latest_fetch else "fetched_at ASC, page_id ASC"
+    cut = "JOIN ends e USING (pull_id) WHERE rn = 1 AND r.page_offset < e.end_offset" if cut_at_end else "WHERE rn = 1"
+    return f"""
 WITH p AS (
   SELECT *, status_code = 200 AND coalesce(try(json_valid(body)), false)
             AND json_type(body) = 'ARRAY' AS usable
@@ -206,10 +211,10 @@ WITH p AS (
   SELECT pull_id, min(page_offset) FILTER (WHERE usable AND json_array_length(body) = 0) AS end_offset
   FROM p GROUP BY pull_id
 ), ranked AS (
-  SELECT p.*, row_number() OVER (PARTITION BY pull_id, page_offset ORDER BY fetched_at DESC, page_id DESC) AS rn
+  SELECT p.*, row_number() OVER (PARTITION BY pull_id, page_offset ORDER BY {order}) AS rn
   FROM p WHERE usable
 ), chosen AS (
-  SELECT r.* FROM ranked r JOIN ends e USING (pull_id) WHERE rn = 1 AND r.page_offset < e.end_offset
+  SELECT r.* FROM ranked r {cut}
 ), recs AS (
   SELECT pull_id, page_offset, page_id, fetched_at, CAST(i AS INTEGER) AS record_index,
          json_extract(body, '$[' || i || ']') AS rec
@@ -220,6 +225,9 @@ SELECT pull_id, page_offset, page_id, fetched_at, record_index, rec,
        {", ".join(f"json_extract_string(rec, '$.{f}') AS {f}" for f in _FIELD_NAMES)}
 FROM recs"""
 
+
+CHOSEN_RECORDS_SQL = records_sql()
+
 PARSE_FEED_RECORDS_SQL = f"""
 WITH r AS ({CHOSEN_RECORDS_SQL})
 SELECT pull_id, page_offset, page_id, record_index, key_count, {", ".join(_FIELD_NAMES)} FROM r"""
@@ -240,3 +248,46 @@ def records_cte_sql(body: str) -> str:
     if text[:5].upper() == "WITH ":
         return f"WITH r AS ({CHOSEN_RECORDS_SQL}),\n{text[5:]}"
     return f"WITH r AS ({CHOSEN_RECORDS_SQL})\n{text}"
+
+PULL_COMPLETENESS_SQL = """
+WITH p AS (
+  SELECT *, status_code = 200 AND coalesce(try(json_valid(body)), false) AND json_type(body) = 'ARRAY' AS usable
+  FROM api_pages
+), ends AS (
+  SELECT pull_id, min(page_offset) FILTER (WHERE usable AND json_array_length(body) = 0) AS end_offset,
+         max(page_limit) AS page_limit
+  FROM p GROUP BY pull_id
+), present AS (
+  SELECT p.pull_id, count(DISTINCT page_offset) AS n FROM p JOIN ends USING (pull_id)
+  WHERE usable AND page_offset < end_offset AND page_offset % ends.page_limit = 0 GROUP BY 1
+), ranked AS (
+  SELECT p.*, row_number() OVER (PARTITION BY pull_id, page_offset ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM p WHERE usable
+), recs AS (
+  SELECT r.pull_id, sum(json_array_length(body)) AS records FROM ranked r JOIN ends USING (pull_id)
+  WHERE rn = 1 AND page_offset < end_offset GROUP BY 1
+), refetch AS (
+  SELECT pull_id, count(*) AS refetched_offsets FROM
+    (SELECT pull_id, page_offset FROM p WHERE usable GROUP BY ALL HAVING count(*) >= 2) GROUP BY 1
+)
+SELECT p.pull_id, count(*) AS fetches, count(*) FILTER (WHERE status_code <> 200) AS failed_fetches,
+       count(*) FILTER (WHERE status_code = 200 AND NOT usable) AS unusable_bodies,
+       count(DISTINCT page_offset) AS distinct_offsets,
+       CAST(coalesce(any_value(refetch.refetched_offsets), 0) AS BIGINT) AS refetched_offsets,
+       CAST(coalesce(any_value(recs.records), 0) AS BIGINT) AS records,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       coalesce(any_value(ends.end_offset) IS NOT NULL
+                AND coalesce(any_value(present.n), 0) >= any_value(ends.end_offset) / any_value(ends.page_limit), false) AS complete
+FROM p JOIN ends USING (pull_id) LEFT JOIN present USING (pull_id) LEFT JOIN recs USING (pull_id)
+     LEFT JOIN refetch USING (pull_id)
+GROUP BY p.pull_id"""
+
+FEED_UNKNOWN_FIELDS_SQL = """
+WITH k AS (
+  SELECT pull_id, rec, unnest(json_keys(rec)) AS field_name FROM r
+)
+SELECT field_name, count(*) AS records, count(DISTINCT pull_id) AS pulls,
+       CAST(max(CASE WHEN json_type(rec, '$."' || field_name || '"') = 'VARCHAR'
+                     THEN length(json_extract_string(rec, '$."' || field_name || '"')) END) AS INTEGER) AS max_value_length
+FROM k WHERE field_name NOT IN (SELECT api_field FROM field_specs)
+GROUP BY field_name"""

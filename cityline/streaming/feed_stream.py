@@ -213,3 +213,47 @@ def hourly_intake_query(landed: DataFrame, known_ids: DataFrame, channel_map: Lo
 def hourly_intake(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = _latest_attempts(spark, out_dir, HOURLY_SCHEMA)
     return counts.groupBy("hour_start", "method_received").agg(F.sum("new_requests").cast("long").alias("new_requests"))
+
+
+# Reference statements in DuckDB SQL over the views api_pages, raw_requests and code_map: the
+# final tables after the whole page table has streamed. Landed pages are the first usable fetch
+# of each (pull, offset).
+def _landed_sql(body: str) -> str:
+    from cityline.operators.conform import RAW_FROM_RECORDS_SQL
+    typed = RAW_FROM_RECORDS_SQL.replace("SELECT ", "SELECT fetched_at, page_id, record_index, ", 1)
+    return (f"WITH r AS ({feed.records_sql(latest_fetch=False, cut_at_end=False)}),\n"
+            f"landed AS ({typed}),\n{body.strip()[5:] if body.strip()[:5].upper() == 'WITH ' else body}")
+
+
+STREAM_FEED_TO_RAW_SQL = _landed_sql(f"SELECT {', '.join(schemas.RAW_COLUMNS)} FROM landed")
+
+_CURRENT_SQL = f"""WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY updated_date DESC NULLS LAST,
+                                               fetched_at DESC, page_id DESC, record_index DESC) AS rn
+                 FROM landed WHERE request_id IS NOT NULL) WHERE rn = 1
+)"""
+
+STREAM_CURRENT_STATUS_SQL = _landed_sql(
+    f"{_CURRENT_SQL} SELECT {', '.join(schemas.RAW_COLUMNS)}, fetched_at AS last_fetched_at FROM cur")
+
+STREAM_OPEN_REQUEST_WATCH_SQL = _landed_sql(f"""{_CURRENT_SQL},
+s AS (
+  SELECT request_id, coalesce((SELECT max(m.target_value) FROM code_map m WHERE m.map_name = 'status'
+                               AND m.source_value = cur.status_desc), status_desc) AS status,
+         created_date, fetched_at AS last_fetched_at
+  FROM cur
+)
+SELECT * FROM s
+WHERE (status IS NULL OR status NOT IN ('Closed', 'Duplicate')) AND created_date IS NOT NULL
+  AND CAST(timezone('UTC', last_fetched_at) AS TIMESTAMP) >= created_date + INTERVAL 3 DAY""")
+
+STREAM_HOURLY_INTAKE_SQL = _landed_sql("""WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at, page_id, record_index) AS rn
+                 FROM landed WHERE request_id IS NOT NULL AND created_date IS NOT NULL
+                   AND request_id NOT IN (SELECT request_id FROM raw_requests)) WHERE rn = 1
+)
+SELECT date_trunc('hour', created_date) AS hour_start,
+       coalesce((SELECT max(m.target_value) FROM code_map m WHERE m.map_name = 'channel'
+                 AND m.source_value = f.method_received_desc), 'other') AS method_received,
+       count(*) AS new_requests
+FROM f GROUP BY ALL""")
