@@ -64,27 +64,29 @@ def kept_fields(specs: list[FieldSpec]) -> list[FieldSpec]:
 
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
-    """Add ``records`` (the parsed array, NULL unless usable) and ``usable``."""
-    parsed = F.when(F.col("status_code") == 200, F.from_json("body", RECORDS_TYPE))
-    return pages.withColumn("records", parsed).withColumn("usable", F.col("records").isNotNull())
+    """Add ``n_records`` (the length of a usable body's array, else NULL) and ``usable``.
+
+    ``json_array_length`` validates the body and counts its elements without building the
+    records, so choosing pages and checking pulls never pays for a full parse; only the chosen
+    pages are parsed, once, in ``feed_records``.
+    """
+    n = F.when(F.col("status_code") == 200, F.json_array_length("body"))
+    return pages.withColumn("n_records", n).withColumn("usable", F.col("n_records").isNotNull())
 
 
 def pull_bounds(parsed_pages: DataFrame) -> DataFrame:
-    """Per pull: the lowest usable empty page's offset (``end_offset``) and completeness facts."""
-    usable = F.col("usable")
-    empty = usable & (F.size("records") == 0)
+    """Per pull: the lowest usable empty page's offset (``end_offset``) and its page limit."""
+    empty = F.col("usable") & (F.col("n_records") == 0)
     return parsed_pages.groupBy("pull_id").agg(
         F.min(F.when(empty, F.col("page_offset"))).alias("end_offset"),
-        F.max("page_limit").alias("page_limit"),
-        F.countDistinct(F.when(usable, F.col("page_offset"))).alias("usable_offsets_any"),
-    )
+        F.max("page_limit").alias("page_limit"))
 
 
 def chosen_pages(parsed_pages: DataFrame) -> DataFrame:
-    """The chosen usable fetch per (pull, offset) below the pull's end, with its records.
+    """The chosen usable fetch per (pull, offset) below the pull's end.
 
     The choice is an aggregation to one page id per (pull, offset) - a small table - joined back
-    to the pages, so record arrays are not moved through the aggregation.
+    to the pages, so page bodies are not moved through the aggregation.
     """
     usable = parsed_pages.filter("usable")
     pick = (usable.groupBy("pull_id", "page_offset")
@@ -117,19 +119,22 @@ def check_complete(parsed_pages: DataFrame) -> None:
         raise IncompletePullError(f"incomplete feed pulls: {[r['pull_id'] for r in bad]}")
 
 
+def explode_records(pages: DataFrame, specs: list[FieldSpec], keep: list[str]) -> DataFrame:
+    """Parse page bodies (declared type) into one row per record with every field as text."""
+    exploded = pages.select(*keep, F.posexplode(F.from_json("body", RECORDS_TYPE)).alias("record_index", "record"))
+    fields = {s.api_field: F.col("record").getItem(s.api_field) for s in specs}
+    return (exploded.withColumn("record_index", F.col("record_index").cast("int"))
+            .withColumn("key_count", F.size("record").cast("int"))
+            .withColumns(fields))
+
+
 def feed_records(pages: DataFrame, specs: list[FieldSpec], check: bool = True) -> DataFrame:
     """One row per record of the chosen pages, with page metadata, the record map and every
     declared field as text (NULL when the key is absent)."""
     parsed = with_parsed_body(pages)
     if check:
         check_complete(parsed)
-    chosen = chosen_pages(parsed)
-    exploded = chosen.select("pull_id", "page_offset", "page_id", "fetched_at",
-                             F.posexplode("records").alias("record_index", "record"))
-    fields = {s.api_field: F.col("record").getItem(s.api_field) for s in specs}
-    return (exploded.withColumn("record_index", F.col("record_index").cast("int"))
-            .withColumn("key_count", F.size("record").cast("int"))
-            .withColumns(fields))
+    return explode_records(chosen_pages(parsed), specs, ["pull_id", "page_offset", "page_id", "fetched_at"])
 
 
 def parse_feed_records(pages: DataFrame, specs: list[FieldSpec]) -> DataFrame:
@@ -146,7 +151,7 @@ def pull_completeness_report(pages: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
                   .groupBy("pull_id").agg(F.count(F.lit(1)).alias("refetched_offsets")))
     records = (chosen_pages(parsed).groupBy("pull_id")
-               .agg(F.sum(F.size("records")).cast("long").alias("records")))
+               .agg(F.sum("n_records").cast("long").alias("records")))
     facts = parsed.groupBy("pull_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("status_code") != 200, 1)).alias("failed_fetches"),
@@ -172,7 +177,7 @@ def fetch_error_summary(pages: DataFrame) -> DataFrame:
     parsed = with_parsed_body(pages)
     return (parsed.groupBy(utc_date(F.col("fetched_at")).alias("fetch_day"), "status_code", "usable")
             .agg(F.count(F.lit(1)).alias("fetches"),
-                 F.coalesce(F.sum(F.size("records")), F.lit(0)).cast("long").alias("records")))
+                 F.coalesce(F.sum("n_records"), F.lit(0)).cast("long").alias("records")))
 
 
 def feed_unknown_fields(pages: DataFrame, specs: list[FieldSpec]) -> DataFrame:

@@ -102,9 +102,7 @@ class FeedLander:
                  .select("pull_id", "page_offset", F.col("f.page_id").alias("page_id"), F.col("f.fetched_at").alias("fetched_at")))
         new = first.join(self.landed_offsets(exclude_batch=batch_id), ["pull_id", "page_offset"], "left_anti").cache()
         chosen = parsed.join(new.select("page_id"), "page_id", "left_semi")
-        recs = chosen.select("fetched_at", "page_id", F.posexplode("records").alias("record_index", "record"))
-        recs = recs.withColumn("record_index", F.col("record_index").cast("int")).withColumns(
-            {s.api_field: F.col("record").getItem(s.api_field) for s in self.specs})
+        recs = feed.explode_records(chosen, self.specs, ["fetched_at", "page_id"])
         part = f"batch={batch_id}/attempt={attempt}"
         recs.select(*LANDING_KEYS, *raw_columns(self.specs)).write.parquet(os.path.join(self.raw_dir, part))
         new.write.parquet(os.path.join(self.ledger_dir, part))
