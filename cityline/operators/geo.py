@@ -220,3 +220,31 @@ SELECT p.request_id, p.type_desc, p.created_date, previous_request_id, previous_
        CAST(floor(epoch_us(p.created_date - previous_created_date) / 3600000000) AS BIGINT) AS gap_hours
 FROM p JOIN s USING (request_id, type_desc, created_date)
 WHERE rn = 1"""
+
+DUPLICATE_REQUEST_CLUSTERS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT request_id, type_desc, created_date, location_lat, location_long FROM stage
+  WHERE NOT (location_lat = 0.0 AND location_long = 0.0)
+), numbered AS (
+  SELECT *, row_number() OVER (ORDER BY request_id, type_desc, created_date, location_lat, location_long) AS id FROM nodes
+), edges AS (
+  SELECT a.id AS a, b.id AS b FROM numbered a JOIN numbered b
+    ON a.type_desc = b.type_desc AND a.id <> b.id
+   AND b.created_date BETWEEN a.created_date - INTERVAL 24 HOUR AND a.created_date + INTERVAL 24 HOUR
+  WHERE 2 * 6371008.8 * asin(least(1.0, sqrt(
+          pow(sin((radians(b.location_lat) - radians(a.location_lat)) / 2), 2)
+          + cos(radians(a.location_lat)) * cos(radians(b.location_lat))
+            * pow(sin((radians(b.location_long) - radians(a.location_long)) / 2), 2)))) <= 100
+), reach(node, label) AS (
+  SELECT a, a FROM edges
+  UNION
+  SELECT e.b, r.label FROM reach r JOIN edges e ON e.a = r.node
+), comp AS (
+  SELECT node, min(label) AS label FROM reach GROUP BY node
+), sized AS (
+  SELECT node, label, count(*) OVER (PARTITION BY label) AS cluster_size FROM comp
+)
+SELECT n.request_id, n.type_desc, n.created_date, n.location_lat, n.location_long,
+       c.request_id AS cluster_id, CAST(s.cluster_size AS BIGINT) AS cluster_size
+FROM sized s JOIN numbered n ON n.id = s.node JOIN numbered c ON c.id = s.label
+WHERE s.cluster_size >= 2"""

@@ -148,6 +148,8 @@ TRANSFORM_WITH_FIXES_SQL = stage_rows_sql(FIXED)
 def stage_cte_sql(body: str) -> str:
     """Prefix a statement over ``stage`` with the stage rows as a common table expression."""
     text = body.strip()
+    if text[:15].upper() == "WITH RECURSIVE ":
+        return f"WITH RECURSIVE stage AS ({STAGE_ROWS_SQL}),\n{text[15:]}"
     if text[:5].upper() == "WITH ":
         return f"WITH stage AS ({STAGE_ROWS_SQL}),\n{text[5:]}"
     return f"WITH stage AS ({STAGE_ROWS_SQL})\n{text}"

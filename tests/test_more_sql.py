@@ -28,3 +28,13 @@ CASES = [
 def test_job_matches_sql(spark, request, tables, job, sql):
     d = request.getfixturevalue(tables)
     assert_same_rows(job(spark, d), duckdb_rows(d, sql))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_duplicate_clusters_match_sql(spark, request, tables):
+    from cityline.operators import geo
+    from cityline.operators.stage import stage_cte_sql
+    from cityline.plans import analytics
+    d = request.getfixturevalue(tables)
+    assert_same_rows(analytics.duplicate_request_clusters(spark, d),
+                     duckdb_rows(d, stage_cte_sql(geo.DUPLICATE_REQUEST_CLUSTERS_SQL)))
