@@ -213,7 +213,8 @@ def forecast_weekly_volume(stage: DataFrame, origin: dt.date = dt.date(2023, 1,
     ``origin`` with forecasts made from the data before those weeks; every figure used comes
     from weeks before ``origin``.
     """
-    weekly = weekly_counts(stage).cache()
+    # Written to the shared checkpoint folder: small, read twice, and not held in memory.
+    weekly = weekly_counts(stage).checkpoint()
     back_origin = origin - dt.timedelta(days=364)
     back = _candidates(weekly, back_origin).filter(
         (F.col("week_start") >= F.lit(back_origin)) & (F.col("week_start") < F.lit(origin)))

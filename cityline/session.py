@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cityline",
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  driver_memory: str | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Times are wall-clock values without a zone, so the session zone is pinned to UTC; adaptive
@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the driver is the executor).
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -7,7 +7,7 @@ from cityline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    session = build_session(master="local[4]", shuffle_partitions=8, driver_memory="8g")
     yield session
 
 
