@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 MAX_INLINE_ENTRIES = 10_000
 
+# Literal map expressions per lookup object (keyed by identity, holding the object itself).
+_MAP_COLUMNS: dict[int, tuple] = {}
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -38,12 +41,17 @@ class Lookup:
         return sorted({t for _, t in self.pairs or ()})
 
     def map_column(self) -> Column:
-        items = []
-        for source, target in self.pairs or ():
-            items += [F.lit(source), F.lit(target)]
-        if not items:
-            return F.create_map().cast("map<string,string>")
-        return F.create_map(*items)
+        """The map as one literal expression, built once per lookup and reused by every use."""
+        cached = _MAP_COLUMNS.get(id(self))
+        if cached is not None and cached[0] is self:
+            return cached[1]
+        if not self.pairs:
+            col = F.create_map().cast("map<string,string>")
+        else:
+            col = F.map_from_arrays(F.array(*[F.lit(s) for s, _ in self.pairs]),
+                                    F.array(*[F.lit(t) for _, t in self.pairs]))
+        _MAP_COLUMNS[id(self)] = (self, col)
+        return col
 
     def lookup(self, col: Column | str) -> Column:
         """The mapped value of ``col``, or NULL when it has no mapping (inline maps only)."""

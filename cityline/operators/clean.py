@@ -13,10 +13,14 @@ from cityline.functions.lookups import Lookup, map_with_default, replace_values
 from cityline.functions.text import title_case
 
 
-def _is_blank(df: DataFrame, name: str) -> Column:
+def _double_columns(df: DataFrame) -> set[str]:
+    return {f.name for f in df.schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+
+
+def _is_blank(name: str, doubles: set[str]) -> Column:
     """NULL, or NaN for a double column."""
     c = F.col(name)
-    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+    if name in doubles:
         return c.isNull() | F.isnan(c)
     return c.isNull()
 
@@ -28,7 +32,8 @@ def complete_rows_filter(df: DataFrame, subset: list[str] | None = None) -> Colu
     pushed into the Parquet scan.
     """
     cols = subset or schemas.RAW_COLUMNS
-    return reduce(lambda a, b: a & b, [~_is_blank(df, c) for c in cols])
+    doubles = _double_columns(df)
+    return reduce(lambda a, b: a & b, [~_is_blank(c, doubles) for c in cols])
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -42,7 +47,8 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
 def with_null_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add ``null_columns``: names of the NULL/NaN columns among ``columns``, in column order."""
     cols = columns or schemas.RAW_COLUMNS
-    flags = [F.when(_is_blank(df, c), F.lit(c)) for c in cols]
+    doubles = _double_columns(df)
+    flags = [F.when(_is_blank(c, doubles), F.lit(c)) for c in cols]
     return df.withColumn("null_columns", F.filter(F.array(*flags), lambda x: x.isNotNull()))
 
 
