@@ -395,3 +395,8 @@ ranked AS (SELECT CAST(row_number() OVER (ORDER BY requests DESC, location_zip_c
 SELECT zip_rank, ranked.location_zip_code, requests, share, ch.method_received AS top_channel
 FROM ranked JOIN ch ON ch.location_zip_code = ranked.location_zip_code AND ch.pos = 1
 WHERE zip_rank <= 10"""
+
+WEEKLY_VOLUME_BY_CHANNEL_SQL = """
+SELECT CAST(date_trunc('week', created_date) AS DATE) AS created_week, method_received, count(*) AS requests,
+       count(case_duration_days) AS closed
+FROM stage GROUP BY ALL"""

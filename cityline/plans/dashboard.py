@@ -160,3 +160,8 @@ def unmapped_city_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unstandardised_status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unstandardised_status_values(stage_rows(spark, tables_dir), lookups(spark, tables_dir).status)
+
+
+def weekly_volume_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and closed requests per Monday-starting week of creation and intake channel."""
+    return reports.volume_over_time(stage_rows(spark, tables_dir), "week", ["method_received"])

@@ -222,3 +222,12 @@ def feed_delta_rows_sql() -> str:
     from cityline.operators.stage import stage_rows_sql
     from cityline.sources.feed import records_cte_sql
     return records_cte_sql(f"WITH feedraw AS ({RAW_FROM_RECORDS_SQL})\nSELECT * FROM ({stage_rows_sql(source='feedraw')})")
+
+
+def feed_main_rows_sql() -> str:
+    """The main table after a full reload from the feed: stage rows of the typed feed records."""
+    from cityline.operators.conform import RAW_FROM_RECORDS_SQL
+    from cityline.operators.stage import stage_rows_sql
+    from cityline.sources.feed import records_cte_sql
+    return records_cte_sql(f"WITH feedraw AS ({RAW_FROM_RECORDS_SQL}),\nstage AS ({stage_rows_sql(source='feedraw')})\n"
+                           f"{MAIN_ROWS_SQL}")

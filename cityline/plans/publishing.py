@@ -111,3 +111,11 @@ def daily_change_refresh(spark: SparkSession, tables_dir: str, root: str | None
     pipeline.publish_current(wh, current, maps)
     pipeline.resumable_ingest(wh, pages, specs, run="daily")
     return pipeline.merge_and_publish(wh, spark.table(f"{wh.raw_db}.{pipeline.CURRENT_TABLE}"), pages, specs, maps)
+
+
+def refresh_from_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The full reload from the feed: ingest the pages into raw, transform to stage, publish the
+    main table - in order, each step reading what the previous one stored."""
+    wh = _warehouse(spark, root)
+    return pipeline.refresh_from_feed(wh, tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir),
+                                      lookups(spark, tables_dir))

@@ -38,3 +38,14 @@ def test_duplicate_clusters_match_sql(spark, request, tables):
     d = request.getfixturevalue(tables)
     assert_same_rows(analytics.duplicate_request_clusters(spark, d),
                      duckdb_rows(d, stage_cte_sql(geo.DUPLICATE_REQUEST_CLUSTERS_SQL)))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_added_jobs_match_sql(spark, request, tables):
+    from cityline.operators import reports
+    from cityline.operators.stage import stage_cte_sql
+    from cityline.plans import dashboard
+    d = request.getfixturevalue(tables)
+    assert_same_rows(publishing.refresh_from_feed(spark, d), duckdb_rows(d, pipeline.feed_main_rows_sql()))
+    assert_same_rows(dashboard.weekly_volume_by_channel(spark, d),
+                     duckdb_rows(d, stage_cte_sql(reports.WEEKLY_VOLUME_BY_CHANNEL_SQL)))
