@@ -133,3 +133,47 @@ def test_refresh_from_feed_publishes_staged_feed(spark, sf001):
     main = pipeline.refresh_from_feed(wh, pages, specs, lookups(spark, sf001))
     expect = with_created_month(transform(feed_jobs.feed_raw_rows(spark, sf001), lookups(spark, sf001)))
     assert main.exceptAll(expect).count() == 0 and expect.exceptAll(main).count() == 0
+
+
+def test_external_table_reads_only_part_files(spark, tiny):
+    wh = Warehouse(spark, _root())
+    path = pipeline.transform_to_stage(wh, tables.read_raw_requests(spark, tiny), lookups(spark, tiny))
+    n = wh.stage_table().count()
+    # A stray Parquet file whose name does not start with "part" must not be read.
+    spark.read.parquet(path).limit(5).write.parquet(os.path.join(path, "stray"))
+    for f in os.listdir(os.path.join(path, "stray")):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(path, "stray", f), os.path.join(path, "copy-" + f))
+    wh.declare_stage_table(path)
+    assert wh.stage_table().count() == n
+
+
+def _partition_locations(spark, table):
+    out = {}
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        desc = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({spec.replace('=', '=' + chr(39))}')").collect()
+        out[spec] = [r[1] for r in desc if r[0] == "Location"][0]
+    return out
+
+
+def test_incremental_publish_keeps_unchanged_months(spark, sf001):
+    from cityline.operators import versions
+    wh = Warehouse(spark, _root())
+    maps = lookups(spark, sf001)
+    raw = tables.read_raw_requests(spark, sf001)
+    pipeline.publish_current(wh, versions.latest_request_versions(raw), maps)
+    table = wh.current_main_table_name()
+    before = _partition_locations(spark, table)
+    current = spark.table(f"{wh.raw_db}.{pipeline.CURRENT_TABLE}")
+    changed = pipeline.publish_changed_months(wh, current, maps)
+    assert changed == []
+    assert _partition_locations(spark, table) == before
+    pages = tables.read_api_pages(spark, sf001)
+    specs = feed.load_field_specs(tables.read_field_specs(spark, sf001))
+    fv = versions.feed_versions(feed.feed_records(pages, specs), specs)
+    merged = versions.upsert(current, fv).select(*schemas.RAW_COLUMNS)
+    changed = {f"created_month={m.isoformat()}" for m in pipeline.publish_changed_months(wh, merged, maps)}
+    after = _partition_locations(spark, table)
+    moved = {k for k in before if after.get(k) != before[k]}
+    assert changed and moved == changed & set(before)
+    assert all(after[k] == before[k] for k in set(before) - changed)
