@@ -191,6 +191,7 @@ def merge_and_publish(wh: Warehouse, current: DataFrame, pages: DataFrame, specs
     """Merge the feed's versions into ``current`` (stored), then republish the changed months."""
     fv = versions.feed_versions(feed.feed_records(pages, specs), specs)
     merged = versions.upsert(current, fv).select(*schemas.RAW_COLUMNS)
+    # Written before the table is repointed, so the merge never reads what it is replacing.
     path = wh.write_dataset(merged, "current")
     wh.point_table(wh.raw_db, CURRENT_TABLE, path, schemas.RAW_SCHEMA)
     publish_changed_months(wh, wh.spark.table(f"{wh.raw_db}.{CURRENT_TABLE}"), lookups)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityline.operators import versions
 from cityline.operators.stage import FIXED, StageOptions, transform
@@ -103,14 +104,30 @@ def incremental_publish_changed_months(spark: SparkSession, tables_dir: str, roo
 
 
 def daily_change_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest the pulls (resumably), merge them into the current table, republish changed months."""
+    """Ingest the pulls (resumably), merge them into the current table, republish changed months.
+
+    The current request table is created from the raw load's latest versions only when the
+    warehouse has none yet; a rerun over the same pages lands nothing new and changes nothing.
+    """
     wh = _warehouse(spark, root)
     maps = lookups(spark, tables_dir)
     pages, specs = tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir)
-    current = versions.latest_request_versions(tables.read_raw_requests(spark, tables_dir))
-    pipeline.publish_current(wh, current, maps)
+    current_name = f"{wh.raw_db}.{pipeline.CURRENT_TABLE}"
+    if not wh.table_exists(current_name):
+        current = versions.latest_request_versions(tables.read_raw_requests(spark, tables_dir))
+        pipeline.publish_current(wh, current, maps)
     pipeline.resumable_ingest(wh, pages, specs, run="daily")
-    return pipeline.merge_and_publish(wh, spark.table(f"{wh.raw_db}.{pipeline.CURRENT_TABLE}"), pages, specs, maps)
+    return pipeline.merge_and_publish(wh, spark.table(current_name), pages, specs, maps)
+
+
+def ingest_record_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest with the width gate and required-field check on: accepted records land in raw,
+    quarantined ones are written apart; returns the quarantined records as written."""
+    wh = _warehouse(spark, root)
+    result = pipeline.ingest(wh, tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir), quarantine=True)
+    stored = spark.read.parquet(result.quarantine_path)
+    return stored.select("page_id", "record_index", F.col("sr_number").alias("request_id"), "key_count",
+                         "missing_fields", "reason")
 
 
 def refresh_from_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

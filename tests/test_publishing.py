@@ -177,3 +177,18 @@ def test_incremental_publish_keeps_unchanged_months(spark, sf001):
     moved = {k for k in before if after.get(k) != before[k]}
     assert changed and moved == changed & set(before)
     assert all(after[k] == before[k] for k in set(before) - changed)
+
+
+def test_daily_refresh_rerun_changes_nothing(spark, sf001):
+    root = _root()
+    first = publishing.daily_change_refresh(spark, sf001, root=root)
+    rows = first.collect()
+    again = publishing.daily_change_refresh(spark, sf001, root=root)
+    assert again.exceptAll(spark.createDataFrame(rows, first.schema)).count() == 0
+    assert again.count() == len(rows)
+
+
+def test_quarantine_job_writes_apart(spark, sf001):
+    from cityline.operators.conform import QUARANTINE_SQL
+    from cityline.sources.feed import records_cte_sql
+    assert_same_rows(publishing.ingest_record_quarantine(spark, sf001), duckdb_rows(sf001, records_cte_sql(QUARANTINE_SQL)))
