@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityline import schemas
+from cityline.functions import calendar
 from cityline.functions.parsing import parse_timestamp
 from cityline.operators.conform import raw_columns
 from cityline.sources.feed import FieldSpec, utc_date
@@ -54,31 +55,49 @@ def version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
     Versions with a non-NULL ``updated_date``; identical versions (all 14 columns) count once,
     keeping their earliest position (raw before feed, then the earlier fetch). Ordered by
-    ``updated_date``, then that position. Identical copies collapse in a partial-combining
-    aggregation before the per-request ordering.
+    ``updated_date``, then that position (remaining ties by the other columns).
+
+    Identical copies collapse in a partial-combining aggregation. Versions are then numbered
+    inside (request, hour of ``updated_date``) buckets, and each bucket's offset comes from a
+    running sum over a summary with one row per bucket; the interval end of a bucket's last
+    version is the next bucket's first time. No step holds all versions of one request in one
+    task, however many a request has.
     """
     raw_side = raw.select(*schemas.RAW_COLUMNS, F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("fetched_at"))
     feed_side = feed.select(*schemas.RAW_COLUMNS, F.lit(1).alias("src"), "fetched_at")
     versions = (raw_side.unionByName(feed_side).filter(F.col("updated_date").isNotNull())
-                .groupBy(*schemas.RAW_COLUMNS).agg(F.min(F.struct("src", "fetched_at")).alias("pos")))
-    order = Window.partitionBy("request_id").orderBy(
-        "updated_date", "pos.src", "pos.fetched_at", "status_date", "status_desc", "type_desc",
-        "method_received_desc", "created_date", "location_county", "location_city", "location_zip_code",
-        "location_x", "location_y", "location_lat", "location_long")
-    numbered = (versions.withColumn("version_no", F.row_number().over(order).cast("int"))
-                .withColumn("valid_to", F.lead("updated_date").over(order)))
-    return numbered.select("request_id", "version_no", "status_desc", "status_date",
-                           F.col("updated_date").alias("valid_from"), "valid_to",
-                           F.col("valid_to").isNull().alias("is_current"))
+                .groupBy(*schemas.RAW_COLUMNS).agg(F.min(F.struct("src", "fetched_at")).alias("pos"))
+                .withColumn("bucket", calendar.hour_start("updated_date")))
+    order = ["updated_date", "pos.src", "pos.fetched_at", "status_date", "status_desc", "type_desc",
+             "method_received_desc", "created_date", "location_county", "location_city", "location_zip_code",
+             "location_x", "location_y", "location_lat", "location_long"]
+    local = Window.partitionBy("request_id", "bucket").orderBy(*order)
+    numbered = (versions.withColumn("local_no", F.row_number().over(local))
+                .withColumn("next_local", F.lead("updated_date").over(local)))
+    across = Window.partitionBy("request_id").orderBy("bucket")
+    buckets = (versions.groupBy("request_id", "bucket")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("updated_date").alias("first_time"))
+               .withColumn("before", F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                                                F.lit(0)))
+               .withColumn("next_first", F.lead("first_time").over(across))
+               .select("request_id", "bucket", "before", "next_first"))
+    out = numbered.join(buckets, ["request_id", "bucket"])
+    valid_to = F.coalesce(F.col("next_local"), F.col("next_first"))
+    return out.select("request_id", (F.col("before") + F.col("local_no")).cast("int").alias("version_no"),
+                      "status_desc", "status_date", F.col("updated_date").alias("valid_from"),
+                      valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
-    """Counts of consecutive-version status changes (NULL equal only to NULL)."""
-    w = Window.partitionBy("request_id").orderBy("version_no")
-    pairs = (history.withColumn("from_status", F.lag("status_desc").over(w))
-             .withColumn("prev_no", F.lag("version_no").over(w))
-             .filter(F.col("prev_no").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("status_desc"))))
-    return pairs.groupBy("from_status", F.col("status_desc").alias("to_status")).agg(
+    """Counts of consecutive-version status changes (NULL equal only to NULL).
+
+    Consecutive versions are paired by an equi-join on (request, version number), whose keys are
+    unique, so no request's versions need to meet in one task.
+    """
+    a = history.select("request_id", "version_no", F.col("status_desc").alias("from_status"))
+    b = history.select("request_id", (F.col("version_no") - 1).alias("version_no"), F.col("status_desc").alias("to_status"))
+    pairs = a.join(b, ["request_id", "version_no"]).filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("request_id").alias("requests"))
 
 

@@ -108,3 +108,23 @@ def test_lenient_and_strict_parsing(spark):
         d.select(parsing.parse_double("x", strict=True)).collect()
     assert d.filter(F.col("x").isin("1.5", "NaN") | F.col("x").isNull()).select(
         parsing.parse_double("x", strict=True)).count() == 3
+
+
+def test_version_history_across_hour_buckets(spark):
+    from cityline.operators import versions
+    times = [dt.datetime(2024, 1, 1, 10, 5), dt.datetime(2024, 1, 1, 10, 20), dt.datetime(2024, 1, 1, 10, 50),
+             dt.datetime(2024, 1, 1, 13, 0), dt.datetime(2024, 1, 3, 9, 0)]
+    statuses = ["New", "Open", "Open", "Closed", "Open"]
+    rows = [_row(request_id="R", updated_date=t, status_desc=s) for t, s in zip(times, statuses)]
+    rows.append(rows[1])  # an identical copy counts once
+    rows.append(_row(request_id="R", updated_date=None, status_desc="Gone"))  # no update time: not a version
+    raw = spark.createDataFrame([tuple(r[c] for c in schemas.RAW_COLUMNS) for r in rows], schemas.RAW_SCHEMA)
+    feed = raw.limit(0).select(F.lit(None).cast("timestamp").alias("fetched_at"), *schemas.RAW_COLUMNS)
+    hist = versions.version_history(raw, feed).orderBy("version_no").collect()
+    assert [h["version_no"] for h in hist] == [1, 2, 3, 4, 5]
+    assert [h["valid_from"] for h in hist] == times
+    assert [h["valid_to"] for h in hist] == times[1:] + [None]
+    assert [h["is_current"] for h in hist] == [False] * 4 + [True]
+    trans = {(r["from_status"], r["to_status"]): r["transitions"]
+             for r in versions.status_transitions(versions.version_history(raw, feed)).collect()}
+    assert trans == {("New", "Open"): 1, ("Open", "Closed"): 1, ("Closed", "Open"): 1}
