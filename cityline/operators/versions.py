@@ -104,14 +104,22 @@ def status_transitions(history: DataFrame) -> DataFrame:
 def stale_updates(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed versions older than a version already delivered (in raw, or earlier in the feed).
 
-    The raw side is reduced to one maximum per id (partial-combining aggregation); the running
-    maximum of earlier feed versions is a window over feed rows only.
+    The raw side is reduced to one maximum per id (partial-combining aggregation). The maximum
+    over earlier feed versions combines a running maximum inside (request, fetch hour) buckets
+    with the maximum of all earlier buckets, taken from a summary with one row per bucket, so
+    no request's feed versions have to meet in one task.
     """
     raw_max = raw.groupBy("request_id").agg(F.max("updated_date").alias("raw_max"))
-    w = (Window.partitionBy("request_id").orderBy("fetched_at", "page_id", "record_index")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    f = feed.withColumn("feed_max", F.max("updated_date").over(w)).join(raw_max, "request_id", "left")
-    newest = F.greatest("raw_max", "feed_max")
+    hour = F.date_trunc("hour", F.col("fetched_at"))
+    f = feed.withColumn("bucket", hour)
+    inside = (Window.partitionBy("request_id", "bucket").orderBy("fetched_at", "page_id", "record_index")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    f = f.withColumn("in_bucket_max", F.max("updated_date").over(inside))
+    across = Window.partitionBy("request_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (feed.withColumn("bucket", hour).groupBy("request_id", "bucket").agg(F.max("updated_date").alias("m"))
+               .withColumn("earlier_max", F.max("m").over(across)).select("request_id", "bucket", "earlier_max"))
+    f = f.join(buckets, ["request_id", "bucket"]).join(raw_max, "request_id", "left")
+    newest = F.greatest("raw_max", "earlier_max", "in_bucket_max")
     return (f.withColumn("newest_seen", newest)
             .filter(F.col("updated_date").isNotNull() & (F.col("updated_date") < F.col("newest_seen")))
             .select("request_id", "page_id", "record_index", "fetched_at", "updated_date", "newest_seen",

@@ -128,3 +128,26 @@ def test_version_history_across_hour_buckets(spark):
     trans = {(r["from_status"], r["to_status"]): r["transitions"]
              for r in versions.status_transitions(versions.version_history(raw, feed)).collect()}
     assert trans == {("New", "Open"): 1, ("Open", "Closed"): 1, ("Closed", "Open"): 1}
+
+
+def test_stale_updates_across_fetch_hours(spark):
+    from cityline.operators import versions
+    raw = spark.createDataFrame([tuple(_row(request_id="R", updated_date=dt.datetime(2024, 1, 5))[c]
+                                       for c in schemas.RAW_COLUMNS)], schemas.RAW_SCHEMA)
+    t0 = dt.datetime(2024, 2, 1, 8, 0, tzinfo=dt.timezone.utc)
+    feed_rows = [  # fetch time, page, record, updated
+        (t0, 1, 0, dt.datetime(2024, 1, 10)),
+        (t0 + dt.timedelta(hours=3), 2, 0, dt.datetime(2024, 1, 8)),      # older than the 01-10 version
+        (t0 + dt.timedelta(hours=3), 2, 1, dt.datetime(2024, 1, 12)),
+        (t0 + dt.timedelta(hours=3, minutes=5), 3, 0, dt.datetime(2024, 1, 11)),  # older than 01-12
+        (t0 + dt.timedelta(days=1), 4, 0, dt.datetime(2024, 1, 4)),       # older than everything
+    ]
+    feed = spark.createDataFrame(
+        [(f, p, i) + tuple(_row(request_id="R", updated_date=u)[c] for c in schemas.RAW_COLUMNS)
+         for f, p, i, u in feed_rows],
+        "fetched_at timestamp, page_id long, record_index int, " + ", ".join(
+            f"{x.name} {x.dataType.simpleString()}" for x in schemas.RAW_SCHEMA))
+    got = {(r["page_id"], r["record_index"]): (r["newest_seen"], r["lag_hours"])
+           for r in versions.stale_updates(raw, feed).collect()}
+    assert got == {(2, 0): (dt.datetime(2024, 1, 10), 48), (3, 0): (dt.datetime(2024, 1, 12), 24),
+                   (4, 0): (dt.datetime(2024, 1, 12), 192)}
