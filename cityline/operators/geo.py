@@ -183,7 +183,10 @@ def duplicate_request_clusters(stage: DataFrame, max_metres: float = 100.0, max_
     link_edges = pairs.filter(near & gap_ok).select(F.col("rep").alias("u"), F.col("rep_b").alias("v"))
 
     labels = connected_components(member_edges.unionByName(link_edges))
-    sized = labels.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("label")))
+    # Sizes by aggregation joined back on the label (not a window per cluster), so one giant
+    # cluster is counted with a partial combine and its rows stay spread over tasks.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sized = labels.join(sizes, "label")
     return (sized.filter(F.col("cluster_size") >= 2)
             .select(*[F.col(f"node.{c}").alias(c) for c in cols],
                     F.col("label.request_id").alias("cluster_id"), F.col("cluster_size").cast("long")))
