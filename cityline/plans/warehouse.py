@@ -29,6 +29,7 @@ MAIN_DB = "requests_main"
 RAW_DB = "requests_raw"
 STAGE_TABLE = "stage_external"
 MAIN_VIEW = "main_table"
+CURRENT_TABLE_PROPERTY = "cityline.current_table"
 
 
 def _ddl(schema) -> str:
@@ -126,13 +127,14 @@ class Warehouse:
         """
         path = self.write_main_version(rows)
         table = self._main_version_table(path)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.main_db}`.`{MAIN_VIEW}` AS SELECT * FROM {table}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.main_db}`.`{MAIN_VIEW}` "
+                       f"TBLPROPERTIES ('{CURRENT_TABLE_PROPERTY}' = '{table}') AS SELECT * FROM {table}")
         return table
 
     def current_main_table_name(self) -> str:
-        """The versioned table the main view currently reads."""
-        view = self.spark.sql(f"SHOW CREATE TABLE `{self.main_db}`.`{MAIN_VIEW}`").first()[0]
-        return view.rsplit("FROM", 1)[1].strip().rstrip(";").strip()
+        """The versioned table the main view currently reads (recorded as a view property)."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES `{self.main_db}`.`{MAIN_VIEW}` ('{CURRENT_TABLE_PROPERTY}')").collect()
+        return rows[0]["value"]
 
     def main_table(self) -> DataFrame:
         return self.spark.table(f"{self.main_db}.{MAIN_VIEW}")
