@@ -47,8 +47,9 @@ def iso_weekday(ts: Column | str) -> Column:
 
 
 def week_start(ts: Column | str) -> Column:
-    """The Monday on or before the timestamp's date."""
-    return F.date_trunc("week", F.to_date(_col(ts)).cast("timestamp_ntz")).cast("date")
+    """The Monday on or before the timestamp's date (pure date arithmetic, no zone involved)."""
+    d = F.to_date(_col(ts))
+    return F.date_sub(d, F.weekday(d))
 
 
 def utc_wall_clock(instant: Column | str) -> Column:
