@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cityline.operators.stage import Lookups, StageOptions, transform
-from cityline.sources import tables
+from cityline.sources import feed, tables
 
 _MEMO: dict[tuple, object] = {}
 
@@ -51,3 +51,25 @@ def stage_rows(spark: SparkSession, tables_dir: str, options: StageOptions = Sta
     if key is not None:
         _MEMO[("stage", key, options)] = df
     return df
+
+
+def field_specs(spark: SparkSession, tables_dir: str) -> list[feed.FieldSpec]:
+    """The feed's field list, read once per application and input version."""
+    key = _version(spark, tables_dir, ["field_specs"])
+    if key is not None and ("specs", key) in _MEMO:
+        return _MEMO[("specs", key)]
+    specs = feed.load_field_specs(tables.read_field_specs(spark, tables_dir))
+    if key is not None:
+        _MEMO[("specs", key)] = specs
+    return specs
+
+
+def checked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page table, after checking once per input version that every pull is complete."""
+    pages = tables.read_api_pages(spark, tables_dir)
+    key = _version(spark, tables_dir, ["api_pages"])
+    if key is None or ("pages_checked", key) not in _MEMO:
+        feed.check_complete(feed.with_parsed_body(pages))
+        if key is not None:
+            _MEMO[("pages_checked", key)] = True
+    return pages

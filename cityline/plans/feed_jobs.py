@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cityline.operators import conform, versions
+from cityline.plans.context import checked_pages, field_specs
 from cityline.sources import feed, tables
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> list[feed.FieldSpec]:
-    return feed.load_field_specs(tables.read_field_specs(spark, tables_dir))
+    return field_specs(spark, tables_dir)
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chosen feed records with page metadata and the record map (internal building block)."""
-    return feed.feed_records(tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir))
+    """Chosen feed records with page metadata and the record map (internal building block).
+
+    Fails if any pull is incomplete (checked once per version of the page table)."""
+    return feed.feed_records(checked_pages(spark, tables_dir), _specs(spark, tables_dir), check=False)
 
 
 def feed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +26,9 @@ def feed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per delivered record with every declared API field as text."""
-    return feed.parse_feed_records(tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir))
+    specs = _specs(spark, tables_dir)
+    return records(spark, tables_dir).select("pull_id", "page_offset", "page_id", "record_index", "key_count",
+                                             *[s.api_field for s in specs])
 
 
 def feed_raw_rows(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cityline.operators import versions
 from cityline.operators.stage import FIXED, StageOptions, transform
 from cityline.plans import pipeline
-from cityline.plans.context import lookups
+from cityline.plans.context import field_specs, lookups
 from cityline.plans.warehouse import Warehouse
 from cityline.session import work_root
 from cityline.sources import feed, tables
@@ -25,7 +25,7 @@ def _warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> list[feed.FieldSpec]:
-    return feed.load_field_specs(tables.read_field_specs(spark, tables_dir))
+    return field_specs(spark, tables_dir)
 
 
 def transform_to_stage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
