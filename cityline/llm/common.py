@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,9 +16,15 @@ from cityline.sources.tables import table_path
 #: at exactly these characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a tables folder. Python workers find this package where the session's process has it."""
     ensure_checkpoint_dir(spark)
+    places = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_ROOT not in places:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, places), PACKAGE_ROOT])
     return spark.read.parquet(table_path(tables_dir, name))
 
 
