@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.session import ensure_checkpoint_dir
+from cityline.session import ensure_checkpoint_dir, work_root
 from cityline.sources.tables import table_path
 
 #: A word is a run of characters other than ASCII white space. ``bytes.split()`` cuts UTF-8 text
@@ -28,6 +28,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read from there: what follows doesn't compute it again."""
+    path = work_root(df.sparkSession)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utf8(text: str) -> Column:
     """A text column as UTF-8 bytes, null as empty: what the Python helpers below the plans take."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))

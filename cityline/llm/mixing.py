@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityline.llm.common import WORD, read_table
+from cityline.llm.common import WORD, free_name, read_table, stored
 
 RANK_BUCKETS = 4096
 
@@ -54,19 +54,21 @@ def _pareto_rank(p: Column, *key: Column) -> Column:
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", priority: str | None = None,
-        total_share: float = 1.5, cap: float = 2.0, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:
+        total_share: float = 1.5, cap: float = 2.0, weights: tuple[float, ...] = (3.0, 1.0, 2.0), whole_rows: bool = False) -> DataFrame:
     """(doc_id, size, source_size, target, taken, copies, source) of every row of ``docs``.
 
     ``size`` is the number of words, ``taken`` that number times the copies in the mix. With a
     ``priority`` column (positive; null or less counts as 0, never taken while others can be), a
     document's expected copies are in proportion to it, up to ``cap``. Null texts have size 0 and
     are never taken. Null sources form one source. Repeated rows are sampled together or apart,
-    each counted once. An empty table gives an empty result.
+    each counted once. An empty table gives an empty result. ``whole_rows`` adds all columns of
+    ``docs`` as the struct ``row``.
     """
+    own = [F.struct(*docs.columns).alias("row")] if whole_rows else []
     wish = F.greatest(F.coalesce(F.col(priority).cast("double"), F.lit(0.0)), F.lit(0.0)) if priority else F.lit(1.0)
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), wish.alias("wish"),
+    sized = stored(docs.select(*own, F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), wish.alias("wish"),
                         F.xxhash64(F.col(text)).alias("content"),
-                        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+                        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("wish")).alias("wished"))
     plan = source_targets(sums.select("source", "source_size"), total_share, cap, list(weights))
     plan = plan.join(sums.select(F.col("source").alias("s"), "wished"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
@@ -92,7 +94,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     placed = base.join(buckets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).drop("s", "b")
 
     columns = ["doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"),
-               F.col("copies").cast("int").alias("copies"), "source"]
+               F.col("copies").cast("int").alias("copies"), "source", *(["row"] if whole_rows else [])]
     inside = F.col("before") + F.col("extra") <= F.col("left")
     split = ~inside & (F.col("before") < F.col("left"))
     clear = placed.where(~split).withColumn("copies", F.col("whole") + (F.col("can") & inside).cast("int"))
@@ -104,6 +106,11 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     return clear.select(*columns).unionByName(edge.select(*columns))
 
 
+def mixed_rows(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that are in the mix, with how often each is (``copies``, or that name with underscores if taken)."""
+    return mix(docs, whole_rows=True, **options).where("copies > 0").select("row.*", F.col("copies").alias(free_name(docs, "copies")))
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed to 150% of their words: sources weigh 3, 1, 2 in turn, none above twice its size."""
     return mix(read_table(spark, tables_dir, "documents"))

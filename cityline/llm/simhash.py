@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.llm.common import free_name, read_table, utf8, whole_groups
+from cityline.llm.common import free_name, read_table, stored, utf8, whole_groups
 from cityline.operators.geo import connected_components
 
 HASH_SEED = 42
@@ -157,7 +157,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     component has no other. Null texts count as empty; texts without a word share fingerprint 0.
     Repeated rows are returned as often as they come. An empty table gives an empty result.
     """
-    coded = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(docs, text, words_per_shingle).alias("code")).checkpoint()
+    coded = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(docs, text, words_per_shingle).alias("code")))
     least = coded.groupBy("code").agg(F.min("doc_id").alias("least"))
     labels = code_components(least.select("code"), max_bits)
     named = (least.join(labels, least["code"] == labels["node"], "left")
@@ -177,9 +177,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     key, more = free_name(docs, "row_key"), free_name(docs, "row_key_2")
     identity = [F.xxhash64(F.col(doc_id), F.col(text)), F.xxhash64(F.lit(1), F.col(text), F.col(doc_id))]
-    coded = docs.select(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), identity[0].alias("a"),
+    coded = stored(docs.select(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), identity[0].alias("a"),
                                  identity[1].alias("b")).alias("row"),
-                        fingerprints(docs, text, words_per_shingle).alias("code")).checkpoint()
+                        fingerprints(docs, text, words_per_shingle).alias("code")))
     least = coded.groupBy("code").agg(F.min("row").alias("row"))
     labels = code_components(least.select("code"), max_bits)
     chosen = (least.join(labels, least["code"] == labels["node"], "left")
