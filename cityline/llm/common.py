@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,19 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def small_batches(texts: Iterable[bytes], most_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Texts in lists of about ``most_bytes`` at most, so that work on a list has bounded memory; longer texts come alone."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > most_bytes:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Cut a stream of frames sorted by ``keys`` so that no group spans two frames."""
     held: list[pd.DataFrame] = []

@@ -72,7 +72,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("wish")).alias("wished"))
     plan = source_targets(sums.select("source", "source_size"), total_share, cap, list(weights))
     plan = plan.join(sums.select(F.col("source").alias("s"), "wished"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    plan = plan.withColumnRenamed("source", "s").checkpoint()
+    plan = stored(plan.withColumnRenamed("source", "s"))
 
     expected = F.least(F.lit(cap), F.when(F.col("wished") > 0, F.col("target") * F.col("wish") / F.col("wished")).otherwise(0.0))
     base = (sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
@@ -88,18 +88,20 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
                                                    F.first("target").alias("target"))
     per_source = Window.partitionBy("source")
     running = per_source.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (buckets.withColumn("left", F.col("target") - F.sum("sure").over(per_source))
-               .withColumn("before", F.coalesce(F.sum("extra").over(running), F.lit(0)))
-               .select(F.col("source").alias("s"), F.col("bucket").alias("b"), "left", "before", "extra"))
-    placed = base.join(buckets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).drop("s", "b")
+    # The bucket in which each source meets its target, what is taken before it, and what is to be taken in all.
+    cuts = (buckets.withColumn("left", F.col("target") - F.sum("sure").over(per_source))
+            .withColumn("before", F.coalesce(F.sum("extra").over(running), F.lit(0)))
+            .groupBy(F.col("source").alias("s"))
+            .agg(F.min(F.when(F.col("before") + F.col("extra") > F.col("left"), F.struct("bucket", "before"))).alias("cut"), F.first("left").alias("left")))
+    placed = base.join(stored(cuts), F.col("source").eqNullSafe(F.col("s"))).drop("s")
 
     columns = ["doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"),
                F.col("copies").cast("int").alias("copies"), "source", *(["row"] if whole_rows else [])]
-    inside = F.col("before") + F.col("extra") <= F.col("left")
-    split = ~inside & (F.col("before") < F.col("left"))
+    inside = F.col("cut").isNull() | (F.col("bucket") < F.col("cut.bucket"))
+    split = F.coalesce(F.col("bucket") == F.col("cut.bucket"), F.lit(False))
     clear = placed.where(~split).withColumn("copies", F.col("whole") + (F.col("can") & inside).cast("int"))
     in_order = Window.partitionBy("source").orderBy("rank", "doc_id", "content").rowsBetween(Window.unboundedPreceding, -1)
-    taken_before = F.col("before") + F.coalesce(F.sum(extra).over(in_order), F.lit(0))
+    taken_before = F.col("cut.before") + F.coalesce(F.sum(extra).over(in_order), F.lit(0))
     # The document at the target is taken if that brings the total nearer to it.
     edge = placed.where(split).withColumn("copies", F.col("whole") + (
         F.col("can") & (taken_before + F.col("size") / 2 <= F.col("left"))).cast("int"))

@@ -20,17 +20,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.llm.common import free_name, read_table, utf8
+from cityline.llm.common import free_name, read_table, small_batches, utf8
 
 #: Labelled texts at most that the network is fitted on, and bytes of them.
-FIT_ROWS, FIT_BYTES = 2500, 32_000_000
+FIT_ROWS, FIT_BYTES = 2500, 10_000_000
 WINDOW, STEP = 24, 20
 STEMS = (4, 5, 6, 7, 8, 10)
 INPUTS = 1 + len(STEMS)
 UNITS = 8
 #: Texts that a word's share among toxic texts is drawn towards the overall share by.
 PRIOR = 4.0
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 THRESHOLD = 0.7
 #: Rejecting a clean text costs as much as letting so many toxic ones pass.
 CLEAN_ROW_COST = 3
@@ -55,8 +55,8 @@ def weigh_evidence(toxic: list[Counter], clean: list[Counter], share: float) ->
     """Log odds, against the overall share, that a text with a given word or beginning is toxic."""
     share = min(max(share, 0.01), 0.99)
     base, bad, good = math.log(share / (1 - share)), PRIOR * share, PRIOR * (1 - share)
-    return [{part: math.log((n + bad) / (others[part] + good)) - base for part, n in counts.items() if n + others[part] > 2}
-            for counts, others in zip(toxic, clean, strict=True)]
+    return [{part: odds for part, n in counts.items() if n + others[part] > 2
+             and abs(odds := math.log((n + bad) / (others[part] + good)) - base) > 0.3} for counts, others in zip(toxic, clean, strict=True)]
 
 
 def inputs_of(word: bytes, evidence: list[dict[bytes, float]]) -> list[float]:
@@ -226,7 +226,7 @@ class ToxicityModel:
 
     def scores(self, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            out = [_sigmoid(self.worst_logits([words_of(t) for t in batch.iloc[a:a + 256]]) + self.shift) for a in range(0, len(batch), 256)]
+            out = [_sigmoid(self.worst_logits([words_of(t) for t in texts]) + self.shift) for texts in small_batches(batch)]
             yield pd.Series(np.concatenate(out) if out else np.empty(0))
 
 
