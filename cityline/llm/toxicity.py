@@ -152,16 +152,17 @@ class ToxicityModel:
     """Evidence, network and calibration; scores texts."""
 
     def __init__(self, texts: list[bytes], toxic: np.ndarray):
-        words = [words_of(t) for t in texts]
-        bags = [set(w) for w in words]
+        bags = [set(words_of(t)) for t in texts]
         self.network = Network()
         half = np.arange(len(texts)) % 2 == 0
         # Texts are not read with evidence that they gave themselves.
         counts = [[count_parts([b for b, x in zip(bags, side & (toxic == y), strict=True) if x]) for y in (1, 0)] for side in (half, ~half)]
         tables = [weigh_evidence(*x, float(toxic.mean())) for x in counts]
         rows, labels, known = [], [], ({}, {})
-        for w, bag, y, own in zip(words, bags, toxic, half, strict=True):
-            inputs = known[int(own)]
+        for text, bag, y, own in zip(texts, bags, toxic, half, strict=True):
+            w, inputs = words_of(text), known[int(own)]
+            if len(inputs) > REMEMBERED_WORDS:
+                inputs.clear()
             inputs.update((x, inputs_of(x, tables[int(own)])) for x in bag.difference(inputs))
             seen = np.array([*map(inputs.__getitem__, w), *[[0.0] * INPUTS] * WINDOW], np.float32)
             starts = windows(len(w))
@@ -170,13 +171,15 @@ class ToxicityModel:
             for at in {int(force.argmax())} | (set() if y else {len(starts) // 2}):
                 rows.append(seen[starts[at]:starts[at] + WINDOW])
                 labels.append(y)
+        del known, bags
         self.network.fit(np.stack(rows, axis=1), np.array(labels, np.float32))
         self.shift = 0.0
         worst = np.empty(len(texts))
         for side, table in ((half, tables[1]), (~half, tables[0])):
             self.evidence = table
             self.forget()
-            worst[side] = self.worst_logits([w for w, x in zip(words, side, strict=True) if x])
+            worst[side] = np.concatenate([self.worst_logits([words_of(t) for t in some]) for some in small_batches(
+                t for t, x in zip(texts, side, strict=True) if x)]) if side.any() else []
         self._calibrate(worst, toxic)
         self.evidence = weigh_evidence(*([a + b for a, b in zip(*x, strict=True)] for x in zip(*counts, strict=True)), float(toxic.mean()))
         self.forget()
