@@ -58,8 +58,8 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     """(doc_id, size, source_size, target, taken, copies, source) of every row of ``docs``.
 
     ``size`` is the number of words, ``taken`` that number times the copies in the mix. With a
-    ``priority`` column (positive; null or less counts as 0, never taken while others can be), a
-    document's expected copies are in proportion to it, up to ``cap``. Null texts have size 0 and
+    ``priority`` column (null and negative count as 0), a document's expected copies are in
+    proportion to it, or nearly so where the cap leaves less room. Null texts have size 0 and
     are never taken. Null sources form one source. Repeated rows are sampled together or apart,
     each counted once. An empty table gives an empty result. ``whole_rows`` adds all columns of
     ``docs`` as the struct ``row``.
@@ -69,12 +69,17 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     sized = stored(docs.select(*own, F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), wish.alias("wish"),
                         F.xxhash64(F.col(text)).alias("content"),
                         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("wish")).alias("wished"))
+    sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("wish")).alias("wished"),
+                                      F.max("wish").alias("top_wish"))
     plan = source_targets(sums.select("source", "source_size"), total_share, cap, list(weights))
-    plan = plan.join(sums.select(F.col("source").alias("s"), "wished"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    plan = plan.join(sums.select(F.col("source").alias("s"), "wished", "top_wish"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     plan = stored(plan.withColumnRenamed("source", "s"))
 
-    expected = F.least(F.lit(cap), F.when(F.col("wished") > 0, F.col("target") * F.col("wish") / F.col("wished")).otherwise(0.0))
+    # Copies differ in proportion to priority, or by as much as the cap allows; their mean is the source's rate.
+    rate, mean = F.col("target") / F.col("source_size"), F.col("wished") / F.col("source_size")
+    spread = F.when(F.col("top_wish") > mean, F.least(rate, (cap - rate) / (F.col("top_wish") / mean - 1))).otherwise(0.0)
+    expected = F.when(F.col("source_size") > 0, F.greatest(F.lit(0.0), F.least(F.lit(cap), rate + F.coalesce(
+        spread * (F.col("wish") / mean - 1), F.lit(0.0))))).otherwise(0.0)
     base = (sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
             .withColumn("expected", expected).withColumn("whole", F.floor("expected"))
             .withColumn("p", F.greatest(F.least(F.col("expected") - F.col("whole"), F.lit(1 - 1e-9)), F.lit(1e-9)))

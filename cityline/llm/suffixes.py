@@ -66,9 +66,12 @@ class Suffixes:
         size = np.diff(edges)
         begin, end = np.repeat(edges[:-1], size), np.repeat(edges[1:], size)
         width = 1
-        while width < size.max():
+        while width < len(group):
             middle = np.arange(width, len(group), 2 * width)
             middle = middle[group[middle - 1] == group[middle]]
+            if not len(middle):
+                width *= 2
+                continue
             left, right = np.maximum(middle - width, begin[middle]), np.minimum(middle + width, end[middle])
             n = right - left
             at = np.repeat(left - np.cumsum(n) + n, n) + np.arange(n.sum())
