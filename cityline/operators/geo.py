@@ -106,7 +106,7 @@ def _edge_fingerprint(edges: DataFrame) -> tuple:
     return row[0], row[1]
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list with the least node of its component.
 
     Alternates the large-star and small-star operations (Kiveris et al., 2014) until the edge
@@ -118,7 +118,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     e = edges.select("u", "v").filter(F.col("u") != F.col("v"))
     previous = None
-    for _ in range(max_rounds):
+    while True:
         # Large star: connect every larger neighbour of u to the least of u's neighbourhood.
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))

@@ -187,7 +187,7 @@ def weekly_counts(stage: DataFrame) -> DataFrame:
 def _candidates(weekly: DataFrame, origin: dt.date) -> DataFrame:
     """Candidate forecasts for weeks from ``origin``, using only weeks before it.
 
-    naive: the count 52 weeks earlier; smooth: the mean of 51, 52 and 53 weeks earlier;
+    naive: the count 52 weeks earlier; smooth: the mean of those of 51, 52 and 53 weeks earlier that are before ``origin``;
     trend: smooth scaled by the ratio of the last 52 weeks' total to the 52 weeks before.
     """
     w = Window.partitionBy("method_received").orderBy("week_start")
@@ -198,9 +198,11 @@ def _candidates(weekly: DataFrame, origin: dt.date) -> DataFrame:
               .agg(F.sum(F.when(last_year, F.col("actual"))).alias("a"), F.sum(F.when(year_before, F.col("actual"))).alias("b"))
               .select("method_received",
                       F.when(F.col("b") > 0, F.col("a") / F.col("b")).otherwise(F.lit(1.0)).alias("growth")))
-    feats = (weekly.withColumn("naive", F.lag("actual", 52).over(w).cast("double"))
-             .withColumn("smooth", (F.lag("actual", 51).over(w) + F.lag("actual", 52).over(w)
-                                    + F.lag("actual", 53).over(w)) / 3.0))
+    known = F.when(F.col("week_start") < o, F.col("actual"))
+    year_ago = F.array_compact(F.array(*[F.lag(known, weeks).over(w) for weeks in (51, 52, 53)]))
+    total = F.aggregate(year_ago, F.lit(0.0), lambda a, x: a + x)
+    feats = (weekly.withColumn("naive", F.lag(known, 52).over(w).cast("double"))
+             .withColumn("smooth", F.when(F.size(year_ago) > 0, total / F.size(year_ago))))
     return (feats.join(growth, "method_received", "left")
             .withColumn("trend", F.col("smooth") * F.coalesce(F.col("growth"), F.lit(1.0))))
 

@@ -129,12 +129,11 @@ def unstandardised_status_values(stage: DataFrame, status_map: Lookup) -> DataFr
     """Stage status values outside the four standard ones, with a case-insensitive suggestion."""
     counts = (stage.filter(~F.col("status_desc").isin(schemas.STANDARD_STATUSES) | F.col("status_desc").isNull())
               .groupBy("status_desc").agg(F.count(F.lit(1)).alias("requests")))
-    lowered = F.lower("status_desc")
-    match = F.lit(None).cast("string")
-    candidates = list(schemas.STANDARD_STATUSES) + sorted(status_map.sources())
-    for cand in reversed(candidates):
-        match = F.when(lowered == cand.lower(), F.lit(cand)).otherwise(match)
-    return counts.select("status_desc", "requests", match.alias("case_insensitive_match"))
+    standard = stage.sparkSession.range(1).select(F.posexplode(F.array(*[F.lit(s) for s in schemas.STANDARD_STATUSES])).alias("rank", "value"))
+    known = standard.unionByName(status_map.table.select(F.lit(len(schemas.STANDARD_STATUSES)).alias("rank"), F.col("source_value").alias("value")))
+    best = known.groupBy(F.lower("value").alias("lowered")).agg(F.min(F.struct("rank", "value")).alias("best"))
+    return counts.join(best, F.lower("status_desc") == F.col("lowered"), "left").select(
+        "status_desc", "requests", F.col("best.value").alias("case_insensitive_match"))
 
 
 # Reference statements in DuckDB SQL over the views raw_requests and code_map (and ``stage``

@@ -1,75 +1,29 @@
-"""Loading of the inputs shared by the batch jobs.
-
-The lookup maps and the stage plan are built once per Spark application and input version:
-the memo key holds the application id, the session settings bound at analysis (time zone, ANSI
-mode) and the paths and modification times of the local input files, so a changed table or
-setting is picked up. Only plans are kept, never data. Inputs on remote
-file systems are not memoised.
-"""
+"""Loading of the inputs shared by the batch jobs."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cityline.operators.stage import Lookups, StageOptions, transform
 from cityline.sources import feed, tables
 
-_MEMO: dict[tuple, object] = {}
-
-
-def _version(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple | None:
-    stamps = []
-    for name in names:
-        path = tables.table_path(tables_dir, name)
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" in path or not os.path.exists(local):
-            return None
-        stamps.append((os.path.abspath(local), os.stat(local).st_mtime_ns))
-    # Settings bound into a plan when it is analysed are part of the key.
-    settings = tuple(spark.conf.get(k, None) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"))
-    return (spark.sparkContext.applicationId, settings, tuple(stamps))
-
 
 def lookups(spark: SparkSession, tables_dir: str) -> Lookups:
-    key = _version(spark, tables_dir, ["code_map"])
-    if key is not None and ("lookups", key) in _MEMO:
-        return _MEMO[("lookups", key)]
-    maps = Lookups.from_code_map(tables.read_code_map(spark, tables_dir))
-    if key is not None:
-        _MEMO[("lookups", key)] = maps
-    return maps
+    return Lookups.from_code_map(tables.read_code_map(spark, tables_dir))
 
 
 def stage_rows(spark: SparkSession, tables_dir: str, options: StageOptions = StageOptions()) -> DataFrame:
     """Stage rows computed from the raw table (lazy; nothing is written)."""
-    key = _version(spark, tables_dir, ["raw_requests", "code_map"])
-    if key is not None and ("stage", key, options) in _MEMO:
-        return _MEMO[("stage", key, options)]
-    df = transform(tables.read_raw_requests(spark, tables_dir), lookups(spark, tables_dir), options)
-    if key is not None:
-        _MEMO[("stage", key, options)] = df
-    return df
+    return transform(tables.read_raw_requests(spark, tables_dir), lookups(spark, tables_dir), options)
 
 
 def field_specs(spark: SparkSession, tables_dir: str) -> list[feed.FieldSpec]:
-    """The feed's field list, read once per application and input version."""
-    key = _version(spark, tables_dir, ["field_specs"])
-    if key is not None and ("specs", key) in _MEMO:
-        return _MEMO[("specs", key)]
-    specs = feed.load_field_specs(tables.read_field_specs(spark, tables_dir))
-    if key is not None:
-        _MEMO[("specs", key)] = specs
-    return specs
+    """The feed's field list."""
+    return feed.load_field_specs(tables.read_field_specs(spark, tables_dir))
 
 
 def checked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The page table, after checking once per input version that every pull is complete."""
+    """The page table, after checking that every pull is complete."""
     pages = tables.read_api_pages(spark, tables_dir)
-    key = _version(spark, tables_dir, ["api_pages"])
-    if key is None or ("pages_checked", key) not in _MEMO:
-        feed.check_complete(feed.with_parsed_body(pages))
-        if key is not None:
-            _MEMO[("pages_checked", key)] = True
+    feed.check_complete(feed.with_parsed_body(pages))
     return pages

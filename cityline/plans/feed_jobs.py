@@ -16,7 +16,7 @@ def _specs(spark: SparkSession, tables_dir: str) -> list[feed.FieldSpec]:
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen feed records with page metadata and the record map (internal building block).
 
-    Fails if any pull is incomplete (checked once per version of the page table)."""
+    Fails if any pull is incomplete."""
     return feed.feed_records(checked_pages(spark, tables_dir), _specs(spark, tables_dir), check=False)
 
 

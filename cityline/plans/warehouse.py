@@ -14,6 +14,7 @@ Version folders of earlier runs are left in place for a retention job to remove.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -42,13 +43,22 @@ def _quote(path: str) -> str:
 
 @dataclass
 class Warehouse:
-    """The pipeline's storage: a root folder plus catalog namespaces."""
+    """The pipeline's storage: a root folder plus catalog namespaces.
+
+    Namespaces are named after the root unless given, so two roots in one catalog don't meet.
+    """
 
     spark: SparkSession
     root: str
-    stage_db: str = STAGE_DB
-    main_db: str = MAIN_DB
-    raw_db: str = RAW_DB
+    stage_db: str = ""
+    main_db: str = ""
+    raw_db: str = ""
+
+    def __post_init__(self) -> None:
+        mark = hashlib.md5(self.root.rstrip("/").encode()).hexdigest()[:12]
+        self.stage_db = self.stage_db or f"{STAGE_DB}_{mark}"
+        self.main_db = self.main_db or f"{MAIN_DB}_{mark}"
+        self.raw_db = self.raw_db or f"{RAW_DB}_{mark}"
 
     # -- folders and namespaces -------------------------------------------------------------
     def new_version(self, name: str) -> str:

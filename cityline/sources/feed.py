@@ -41,18 +41,13 @@ class FieldSpec:
     raw_position: int | None
 
 
-MAX_FIELDS = 10_000
-
-
 def load_field_specs(field_specs: DataFrame) -> list[FieldSpec]:
-    """The declared field list (a small fixed table, read with a bounded collect).
+    """The declared field list (a small table of configuration).
 
     The result decides the output columns of every feed job, so it is needed when the plan is
     built, not at run time.
     """
-    rows = field_specs.limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise ValueError("field list is larger than any real feed's")
+    rows = field_specs.collect()
     specs = [FieldSpec(r["api_field"], r["column_name"], r["data_type"], bool(r["required"]), bool(r["kept"]),
                        r["raw_position"]) for r in rows]
     rank = {name: i for i, name in enumerate(API_FIELD_ORDER)}
@@ -68,9 +63,11 @@ def with_parsed_body(pages: DataFrame) -> DataFrame:
 
     ``json_array_length`` validates the body and counts its elements without building the
     records, so choosing pages and checking pulls never pays for a full parse; only the chosen
-    pages are parsed, once, in ``feed_records``.
+    pages are parsed, once, in ``feed_records``. Text after the array makes a body unusable: put
+    between brackets, it is no longer an array of one element.
     """
-    n = F.when(F.col("status_code") == 200, F.json_array_length("body"))
+    whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    n = F.when((F.col("status_code") == 200) & whole, F.json_array_length("body"))
     return pages.withColumn("n_records", n).withColumn("usable", F.col("n_records").isNotNull())
 
 
@@ -120,8 +117,14 @@ def check_complete(parsed_pages: DataFrame) -> None:
 
 
 def explode_records(pages: DataFrame, specs: list[FieldSpec], keep: list[str]) -> DataFrame:
-    """Parse page bodies (declared type) into one row per record with every field as text."""
-    exploded = pages.select(*keep, F.posexplode(F.from_json("body", RECORDS_TYPE)).alias("record_index", "record"))
+    """Parse page bodies (declared type) into one row per record with every field as text.
+
+    An element that is not an object has no fields, and leaves the page's other records as they are.
+    """
+    records = F.from_json("body", RECORDS_TYPE)
+    one_by_one = F.transform(F.from_json("body", "array<string>"), lambda x: F.from_json(x, "map<string,string>"))
+    records = F.when(F.size(records) == F.json_array_length("body"), records).otherwise(one_by_one)
+    exploded = pages.select(*keep, F.posexplode(records).alias("record_index", "record"))
     fields = {s.api_field: F.col("record").getItem(s.api_field) for s in specs}
     return (exploded.withColumn("record_index", F.col("record_index").cast("int"))
             .withColumn("key_count", F.size("record").cast("int"))

@@ -78,8 +78,9 @@ def _fetch_with_retries(fetch, url: str, query: str, retries: int) -> tuple[int,
 
 
 class PageRequest(InputPartition):
-    def __init__(self, offset: int):
+    def __init__(self, offset: int, expected: int):
         self.offset = offset
+        self.expected = expected
 
 
 class PagedApiReader(DataSourceReader):
@@ -115,11 +116,14 @@ class PagedApiReader(DataSourceReader):
         total = self.options.get("total_rows")
         n = int(total) if total is not None else self._count_records()
         pages = -(-n // self.limit)
-        return [PageRequest(self.start + i * self.limit) for i in range(pages + 1)]
+        return [PageRequest(self.start + i * self.limit, max(0, min(self.limit, n - i * self.limit))) for i in range(pages + 1)]
 
     def read(self, partition: PageRequest):
         fetch = _fetcher(self.options)
         status, body = _fetch_with_retries(fetch, self.url, _query(self.limit, partition.offset, self.params), self.retries)
+        if status == 200 and len(json.loads(body)) < partition.expected:
+            # A server that caps the page size would otherwise lose the records between pages.
+            raise RuntimeError(f"page at offset {partition.offset} holds fewer than the {partition.expected} records expected")
         page_no = (partition.offset - self.start) // self.limit
         pull = int(self.options.get("pull_id", 0))
         yield (pull * 1_000_000 + page_no, pull, partition.offset - self.start, self.limit,

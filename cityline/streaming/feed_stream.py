@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from cityline import schemas
 from cityline.functions import calendar
-from cityline.functions.lookups import Lookup
+from cityline.functions.lookups import Lookup, map_with_default, replace_values
 from cityline.operators.conform import raw_columns
 from cityline.sources import feed
 
@@ -53,8 +53,6 @@ def _attempt_id() -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not os.path.exists(path.replace("file:", "")) and "://" not in path:
-        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
     except Exception as exc:
@@ -172,17 +170,18 @@ def current_status(spark: SparkSession, out_dir: str) -> DataFrame:
 def open_request_watch(status: DataFrame, status_map: Lookup, min_age_days: int = 3) -> DataFrame:
     """Requests whose current standardised status is unresolved ``min_age_days`` after creation,
     measured to the UTC wall-clock time of the fetch that delivered the current state."""
-    std = F.coalesce(status_map.lookup("status_desc"), F.col("status_desc")) if status_map.inline else F.col("status_desc")
-    out = status.withColumn("status", std).withColumn("fetched_wall", calendar.utc_wall_clock("last_fetched_at"))
+    out = replace_values(status.withColumn("status", F.col("status_desc")), ["status"], status_map)
+    out = out.withColumn("fetched_wall", calendar.utc_wall_clock("last_fetched_at"))
     unresolved = F.col("status").isNull() | ~F.col("status").isin("Closed", "Duplicate")
     return (out.filter(unresolved & F.col("created_date").isNotNull()
                        & (F.col("fetched_wall") >= F.col("created_date") + F.expr(f"INTERVAL {min_age_days} DAYS")))
             .select("request_id", "status", "created_date", "last_fetched_at"))
 
 
-HOURLY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampNTZType()),
-                              T.StructField("method_received", T.StringType()),
-                              T.StructField("new_requests", T.LongType())])
+FIRST_SEEN = [*LANDING_KEYS, "hour_start", "method_received"]
+FIRST_SEEN_SCHEMA = T.StructType([T.StructField("request_id", T.StringType()), *LANDED_SCHEMA.fields[:3],
+                                  T.StructField("hour_start", T.TimestampNTZType()),
+                                  T.StructField("method_received", T.StringType())])
 
 
 def hourly_intake_query(landed: DataFrame, known_ids: DataFrame, channel_map: Lookup, out_dir: str, checkpoint: str):
@@ -190,27 +189,27 @@ def hourly_intake_query(landed: DataFrame, known_ids: DataFrame, channel_map: Lo
     creation date, per creation hour and channel.
 
     A streaming ``min`` over the landing order keeps each request's first record in the state
-    store; in update mode a request is emitted only when first seen, so each batch's emitted
-    rows are exactly the newly seen requests, whose counts are appended per batch.
+    store. A request is emitted again when a later batch holds it, so the records are stored as
+    they are and ``hourly_intake`` counts each request once.
     """
     first = (landed.filter(F.col("request_id").isNotNull() & F.col("created_date").isNotNull())
              .join(known_ids, "request_id", "left_anti")
              .groupBy("request_id").agg(F.min(F.struct(*LANDING_KEYS, "created_date", "method_received_desc")).alias("f")))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        chan = F.coalesce(channel_map.lookup(F.col("f.method_received_desc")), F.lit(schemas.DEFAULT_CHANNEL))
-        counts = (df.select(calendar.hour_start(F.col("f.created_date")).alias("hour_start"),
-                            chan.alias("method_received"))
-                  .groupBy("hour_start", "method_received").agg(F.count(F.lit(1)).alias("new_requests")))
-        counts.write.parquet(os.path.join(out_dir, f"batch={batch_id}/attempt={_attempt_id()}"))
+        seen = df.select("request_id", "f.*").withColumn("hour_start", calendar.hour_start(F.col("created_date")))
+        seen = map_with_default(seen, "method_received_desc", "method_received", channel_map, schemas.DEFAULT_CHANNEL)
+        seen.select("request_id", *FIRST_SEEN).write.parquet(os.path.join(out_dir, f"batch={batch_id}/attempt={_attempt_id()}"))
 
     return (first.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def hourly_intake(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = _latest_attempts(spark, out_dir, HOURLY_SCHEMA)
-    return counts.groupBy("hour_start", "method_received").agg(F.sum("new_requests").cast("long").alias("new_requests"))
+    """New requests per creation hour and channel, each by its first record over all batches."""
+    seen = _latest_attempts(spark, out_dir, FIRST_SEEN_SCHEMA)
+    first = seen.groupBy("request_id").agg(F.min(F.struct(*FIRST_SEEN)).alias("f"))
+    return first.groupBy("f.hour_start", "f.method_received").agg(F.count(F.lit(1)).alias("new_requests"))
 
 
 # Reference statements in DuckDB SQL over the views api_pages, raw_requests and code_map: the
