@@ -34,8 +34,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def prefix_hashes(symbols: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all prefixes, the empty one first."""
     out = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * powers(len(symbols))[0][:-1], out=out[1:])
-    return out
+    np.multiply(symbols, powers(len(symbols))[0][:-1], out=out[1:])
+    return np.cumsum(out, out=out)
 
 
 def span_hashes(prefixes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

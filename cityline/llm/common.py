@@ -61,8 +61,9 @@ def small_batches(texts: Iterable[bytes], most_bytes: int = 1 << 20) -> Iterator
         yield held
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Cut a stream of frames sorted by ``keys`` so that no group spans two frames."""
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str], rows: int = 2500) -> Iterator[pd.DataFrame]:
+    """Cut a stream of frames sorted by ``keys`` so that no group spans two, at about ``rows`` rows or one larger group."""
+    batches = (batch.iloc[at:at + rows] for batch in batches for at in range(0, len(batch), rows))
     held: list[pd.DataFrame] = []
     for batch in batches:
         if not len(batch):

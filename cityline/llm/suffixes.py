@@ -90,7 +90,9 @@ class Suffixes:
             order, width = merged, 2 * width
         shared = np.zeros(len(group), np.int64)
         if len(group) > 1:
-            shared[1:] = np.where(group[1:] == group[:-1], self._checked(order[:-1], order[1:]), 0)
+            for at in range(1, len(group), 1024):
+                end = min(at + 1024, len(group))
+                shared[at:end] = np.where(group[at:end] == group[at - 1:end - 1], self._checked(order[at - 1:end - 1], order[at:end]), 0)
         return order, shared
 
     def _checked(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
