@@ -30,7 +30,7 @@ INPUTS = 1 + len(STEMS)
 UNITS = 8
 #: Texts that a word's share among toxic texts is drawn towards the overall share by.
 PRIOR = 4.0
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 THRESHOLD = 0.7
 #: Rejecting a clean text costs as much as letting so many toxic ones pass.
 CLEAN_ROW_COST = 3
@@ -222,9 +222,9 @@ class ToxicityModel:
         words, first, owner = np.concatenate(ids), np.concatenate(firsts), np.concatenate(owners)
         worst = np.full(len(texts), -np.inf)
         steps = np.arange(WINDOW)[:, None]
-        for a in range(0, len(first), 2048):
-            logit = self.network.logits(self.network.read(self.word_gates[words[first[a:a + 2048] + steps]]))[0]
-            np.maximum.at(worst, owner[a:a + 2048], logit)
+        for a in range(0, len(first), 1024):
+            logit = self.network.logits(self.network.read(self.word_gates[words[first[a:a + 1024] + steps]]))[0]
+            np.maximum.at(worst, owner[a:a + 1024], logit)
         return worst
 
     def scores(self, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
