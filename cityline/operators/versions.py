@@ -1,9 +1,8 @@
 """Request versions across raw loads and feed pulls: latest state, merges and histories.
 
 "Pick the winning version per request" is written as ``max`` over a struct whose leading
-fields are the ordering keys. That is an ordinary hash aggregation with a map-side partial
-combine, so a request id holding a large share of all rows is reduced on every mapper before
-the shuffle instead of being sorted in one task, as a window would.
+fields are the ordering keys. Every mapper combines its rows before the shuffle, so a request id
+holding a large share of all rows never has them all sorted in one task, as in a window.
 """
 
 from __future__ import annotations
@@ -34,20 +33,32 @@ def latest_request_versions(raw: DataFrame) -> DataFrame:
     return agg.select("request_id", *[F.col(f"v.{c}").alias(c) for c in PAYLOAD], "versions")
 
 
-def upsert(raw: DataFrame, feed: DataFrame) -> DataFrame:
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Current rows with the feed record each came from: NULL where ``rows`` don't tell."""
+    origin = [f for f in schemas.CURRENT_SCHEMA if f.name not in schemas.RAW_COLUMNS]
+    return rows.select(*schemas.RAW_COLUMNS, *[(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                                               for f in origin])
+
+
+def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge feed versions into the current rows: per request id the greatest ``updated_date``
     wins (NULL lowest); ties go to a feed version over a raw row, then the later fetch, page and
-    record; ties among raw rows to the greatest ``status_date``. Applying the same pages again
-    changes nothing, and an older update never replaces a newer one."""
-    raw_side = raw.select(*schemas.RAW_COLUMNS, F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("fetched_at"),
-                          F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("record_index"))
+    record; ties among raw rows to the greatest ``status_date``. Rows merged earlier keep their
+    origin, so applying the same pages again, in any order, changes nothing, and an older update
+    never replaces a newer one."""
+    raw_side = with_origin(current).withColumn("src", F.col("page_id").isNotNull().cast("int"))
     feed_side = feed.select(*schemas.RAW_COLUMNS, F.lit(1).alias("src"), "fetched_at", "page_id", "record_index")
     rest = [c for c in PAYLOAD if c not in ("updated_date", "status_date")]
     best = F.max(F.struct("updated_date", "src", "fetched_at", "page_id", "record_index", "status_date", *rest))
     agg = raw_side.unionByName(feed_side).groupBy("request_id").agg(best.alias("v"))
     return agg.select("request_id", *[F.col(f"v.{c}").alias(c) for c in PAYLOAD],
                       F.when(F.col("v.src") == 1, "feed").otherwise("raw").alias("source"),
-                      F.col("v.fetched_at").alias("fetched_at"))
+                      *[F.col(f"v.{c}").alias(c) for c in ("fetched_at", "page_id", "record_index")])
+
+
+def upsert(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """The merged rows with their source and fetch time."""
+    return merge(raw, feed).drop("page_id", "record_index")
 
 
 def version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:

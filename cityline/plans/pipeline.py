@@ -164,21 +164,28 @@ def stage_feed_delta(wh: Warehouse, pages: DataFrame, specs: list[feed.FieldSpec
 
 
 # -- merge and incremental publish -----------------------------------------------------------
+def store_current(wh: Warehouse, current: DataFrame) -> DataFrame:
+    """Store the current requests, one row each with its origin. ``current`` may read the table it replaces."""
+    path = wh.write_dataset(versions.with_origin(current), "current")
+    return wh.spark.table(wh.point_table(wh.raw_db, CURRENT_TABLE, path, schemas.CURRENT_SCHEMA))
+
+
 def publish_current(wh: Warehouse, current: DataFrame, lookups: Lookups) -> None:
     """Store the current request table (one row per request) and publish it in full."""
-    path = wh.write_dataset(current.select(*schemas.RAW_COLUMNS), "current")
-    wh.point_table(wh.raw_db, CURRENT_TABLE, path, schemas.RAW_SCHEMA)
-    stored = wh.spark.table(f"{wh.raw_db}.{CURRENT_TABLE}")
-    wh.publish_main(with_created_month(transform(stored, lookups)))
+    wh.publish_main(with_created_month(transform(store_current(wh, current), lookups)))
 
 
 def publish_changed_months(wh: Warehouse, merged: DataFrame, lookups: Lookups) -> list[dt.date]:
     """Make the main table equal the stage rows of ``merged``, rewriting only changed months.
 
     Old and new months are compared by multiset fingerprints (an aggregation); the list of
-    changed months is bounded by the calendar, not by the data.
+    changed months is bounded by the calendar, not by the data. Without a main table, all months
+    are new.
     """
     new_rows = with_created_month(transform(merged, lookups))
+    if not wh.has_main_table():
+        wh.publish_main(new_rows)
+        return sorted(r[0] for r in wh.main_table().select(schemas.PARTITION_COLUMN).distinct().collect())
     changes = changed_keys(wh.main_table(), new_rows, schemas.PARTITION_COLUMN, schemas.STAGE_COLUMNS).collect()
     present = sorted(r[schemas.PARTITION_COLUMN] for r in changes if r["present"])
     vanished = sorted(r[schemas.PARTITION_COLUMN] for r in changes if not r["present"])
@@ -190,15 +197,10 @@ def merge_and_publish(wh: Warehouse, current: DataFrame, pages: DataFrame, specs
                       lookups: Lookups) -> DataFrame:
     """Merge the feed's versions into ``current`` (stored), then republish the changed months."""
     fv = versions.feed_versions(feed.feed_records(pages, specs), specs)
-    merged = versions.upsert(current, fv).select(*schemas.RAW_COLUMNS)
-    # Written before the table is repointed, so the merge never reads what it is replacing.
-    path = wh.write_dataset(merged, "current")
-    wh.point_table(wh.raw_db, CURRENT_TABLE, path, schemas.RAW_SCHEMA)
-    publish_changed_months(wh, wh.spark.table(f"{wh.raw_db}.{CURRENT_TABLE}"), lookups)
+    publish_changed_months(wh, store_current(wh, versions.merge(current, fv)), lookups)
     return wh.main_table()
 
 
-
 # Reference statements in DuckDB SQL over a ``stage`` relation: the main table's rows, and the
 # rows of the two layout-aware reads with their default parameters.
 MAIN_ROWS_SQL = "SELECT *, CAST(date_trunc('month', created_date) AS DATE) AS created_month FROM stage"

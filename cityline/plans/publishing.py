@@ -108,14 +108,15 @@ def daily_change_refresh(spark: SparkSession, tables_dir: str, root: str | None
 
     The current request table is created from the raw load's latest versions only when the
     warehouse has none yet; a rerun over the same pages lands nothing new and changes nothing.
+    A run that stopped at any step is finished by the next one, and readers see the main table
+    change once, at the end.
     """
     wh = _warehouse(spark, root)
     maps = lookups(spark, tables_dir)
     pages, specs = tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir)
     current_name = f"{wh.raw_db}.{pipeline.CURRENT_TABLE}"
     if not wh.table_exists(current_name):
-        current = versions.latest_request_versions(tables.read_raw_requests(spark, tables_dir))
-        pipeline.publish_current(wh, current, maps)
+        pipeline.store_current(wh, versions.latest_request_versions(tables.read_raw_requests(spark, tables_dir)))
     pipeline.resumable_ingest(wh, pages, specs, run="daily")
     return pipeline.merge_and_publish(wh, spark.table(current_name), pages, specs, maps)
 

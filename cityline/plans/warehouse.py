@@ -7,9 +7,9 @@ Version folders of earlier runs are left in place for a retention job to remove.
 
 * Stage: an external table declared over the stage version (files named ``part*``), with the
   16 stage columns declared rather than inferred.
-* Main: a month-partitioned table whose partitions are tracked in the catalog. A full publish
+* Main: a month-partitioned table whose partitions are tracked in the catalog. Every publish
   creates a new versioned table and swaps the ``main_table`` view onto it in one catalog
-  operation; an incremental publish repoints single month partitions.
+  operation; after an incremental publish its unchanged months still read their old files.
 """
 
 from __future__ import annotations
@@ -85,9 +85,18 @@ class Warehouse:
         return path
 
     def point_table(self, db: str, table: str, path: str, schema, glob: str | None = "part*") -> str:
-        """(Re)declare ``db.table`` over ``path`` with a declared schema; the files are untouched."""
+        """(Re)declare ``db.table`` over ``path`` with a declared schema; the files are untouched.
+
+        A table that has these columns already moves to ``path`` in one catalog operation.
+        """
         self.ensure_namespace(db)
         name = f"`{db}`.`{table}`"
+        if self.table_exists(f"{db}.{table}"):
+            declared = [(f.name, f.dataType) for f in self.spark.table(name).schema]
+            if declared == [(f.name, f.dataType) for f in schema]:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(path)}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+                return f"{db}.{table}"
         options = f"OPTIONS (pathGlobFilter '{glob}')" if glob else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet {options} LOCATION '{_quote(path)}'")
@@ -121,26 +130,37 @@ class Warehouse:
         writer.partitionBy(schemas.PARTITION_COLUMN).parquet(path)
         return path
 
-    def _main_version_table(self, path: str) -> str:
+    def _main_version_table(self, path: str, months: dict[str, str] | None = None) -> str:
+        """A new versioned table over ``path``, or over the given folder of each month."""
         self.ensure_namespace(self.main_db)
         name = f"main_v{uuid.uuid4().hex[:12]}"
         self.spark.sql(
             f"CREATE TABLE `{self.main_db}`.`{name}` ({_ddl(schemas.MAIN_SCHEMA)}) USING parquet "
             f"PARTITIONED BY ({schemas.PARTITION_COLUMN}) LOCATION '{_quote(path)}'")
-        self.spark.sql(f"ALTER TABLE `{self.main_db}`.`{name}` RECOVER PARTITIONS")
+        if months is None:
+            self.spark.sql(f"ALTER TABLE `{self.main_db}`.`{name}` RECOVER PARTITIONS")
+        elif months:
+            parts = " ".join(f"PARTITION ({schemas.PARTITION_COLUMN}='{m}') LOCATION '{_quote(at)}'" for m, at in months.items())
+            self.spark.sql(f"ALTER TABLE `{self.main_db}`.`{name}` ADD {parts}")
         return f"{self.main_db}.{name}"
 
+    def _switch_main(self, table: str) -> None:
+        """Let the main view read ``table``: the one step that readers see."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.main_db}`.`{MAIN_VIEW}` "
+                       f"TBLPROPERTIES ('{CURRENT_TABLE_PROPERTY}' = '{table}') AS SELECT * FROM {table}")
+
     def publish_main(self, rows: DataFrame) -> str:
         """Replace the main table with ``rows`` (16 stage columns plus ``created_month``).
 
         Months absent from ``rows`` disappear, as the new version holds only these rows.
         """
-        path = self.write_main_version(rows)
-        table = self._main_version_table(path)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.main_db}`.`{MAIN_VIEW}` "
-                       f"TBLPROPERTIES ('{CURRENT_TABLE_PROPERTY}' = '{table}') AS SELECT * FROM {table}")
+        table = self._main_version_table(self.write_main_version(rows))
+        self._switch_main(table)
         return table
 
+    def has_main_table(self) -> bool:
+        return self.table_exists(f"{self.main_db}.{MAIN_VIEW}")
+
     def current_main_table_name(self) -> str:
         """The versioned table the main view currently reads (recorded as a view property)."""
         rows = self.spark.sql(f"SHOW TBLPROPERTIES `{self.main_db}`.`{MAIN_VIEW}` ('{CURRENT_TABLE_PROPERTY}')").collect()
@@ -149,23 +169,27 @@ class Warehouse:
     def main_table(self) -> DataFrame:
         return self.spark.table(f"{self.main_db}.{MAIN_VIEW}")
 
+    def month_folders(self, table: str) -> dict[str, str]:
+        """The folder that each month of a versioned main table reads."""
+        folders = {}
+        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+            month = spec.split("=", 1)[1]
+            described = self.spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({schemas.PARTITION_COLUMN}='{month}')").collect()
+            folders[month] = next(r["data_type"] for r in described if r["col_name"] == "Location")
+        return folders
+
     def replace_months(self, rows: DataFrame, months: list, vanished: list) -> None:
-        """Repoint the given month partitions at freshly written data; drop vanished months.
+        """Publish a version with the given months taken from ``rows`` and the vanished ones left out.
 
-        Each month switches in one catalog operation, so a reader sees the whole old month or
-        the whole new one. Untouched months keep their stored files.
+        All months switch together. Untouched months keep their stored files.
         """
-        table = self.current_main_table_name()
+        if not months and not vanished:
+            return
+        path = self.new_version("main")
+        folders = self.month_folders(self.current_main_table_name())
+        for month in vanished:
+            folders.pop(month.isoformat(), None)
         if months:
             path = self.write_main_version(rows.filter(F.col(schemas.PARTITION_COLUMN).isin(months)))
-            existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-            for m in months:
-                spec = f"{schemas.PARTITION_COLUMN}='{m.isoformat()}'"
-                location = os.path.join(path, f"{schemas.PARTITION_COLUMN}={m.isoformat()}")
-                if f"{schemas.PARTITION_COLUMN}={m.isoformat()}" in existing:
-                    self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{_quote(location)}'")
-                else:
-                    self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{_quote(location)}'")
-        for m in vanished:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({schemas.PARTITION_COLUMN}='{m.isoformat()}')")
-        self.spark.sql(f"REFRESH TABLE {table}")
+            folders |= {m.isoformat(): os.path.join(path, f"{schemas.PARTITION_COLUMN}={m.isoformat()}") for m in months}
+        self._switch_main(self._main_version_table(path, folders))

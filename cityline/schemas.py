@@ -29,6 +29,13 @@ RAW_SCHEMA = T.StructType([
     T.StructField("location_long", T.DoubleType()),
 ])
 
+# Current requests: the raw columns and the feed record that the row came from, if any.
+CURRENT_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("record_index", T.IntegerType()),
+])
+
 RAW_STRING_COLUMNS = [f.name for f in RAW_SCHEMA if isinstance(f.dataType, T.StringType)]
 RAW_DOUBLE_COLUMNS = [f.name for f in RAW_SCHEMA if isinstance(f.dataType, T.DoubleType)]
 

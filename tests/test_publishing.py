@@ -22,10 +22,12 @@ def _root():
 
 def test_stage_is_written_in_parallel_and_declared(spark, sf001):
     root = _root()
-    out = publishing.transform_to_stage(spark, sf001, root=root)
-    assert out.columns == schemas.STAGE_COLUMNS
+    raw = tables.read_raw_requests(spark, sf001)
+    pipeline.transform_to_stage(Warehouse(spark, root), raw.repartition(5), lookups(spark, sf001))
     files = [f for v in os.listdir(f"{root}/stage") for f in os.listdir(f"{root}/stage/{v}") if f.startswith("part")]
-    assert len(files) >= 1
+    assert len(files) == 5
+    out = publishing.transform_to_stage(spark, sf001)
+    assert out.columns == schemas.STAGE_COLUMNS
     assert_same_rows(out, duckdb_rows(sf001, STAGE_ROWS_SQL))
 
 
@@ -173,7 +175,8 @@ def test_incremental_publish_keeps_unchanged_months(spark, sf001):
     fv = versions.feed_versions(feed.feed_records(pages, specs), specs)
     merged = versions.upsert(current, fv).select(*schemas.RAW_COLUMNS)
     changed = {f"created_month={m.isoformat()}" for m in pipeline.publish_changed_months(wh, merged, maps)}
-    after = _partition_locations(spark, table)
+    assert _partition_locations(spark, table) == before
+    after = _partition_locations(spark, wh.current_main_table_name())
     moved = {k for k in before if after.get(k) != before[k]}
     assert changed and moved == changed & set(before)
     assert all(after[k] == before[k] for k in set(before) - changed)
@@ -188,6 +191,63 @@ def test_daily_refresh_rerun_changes_nothing(spark, sf001):
     assert again.count() == len(rows)
 
 
+def test_daily_refresh_equals_merge_in_any_warehouse(spark, tiny, odd):
+    for folder in (tiny, odd):
+        got = publishing.daily_change_refresh(spark, folder)
+        assert_same_rows(got, duckdb_rows(folder, pipeline.merged_main_rows_sql()))
+
+
+@pytest.mark.parametrize("step", ["resumable_ingest", "merge_and_publish", "publish_changed_months"])
+def test_daily_refresh_restarts_after_a_stop(spark, tiny, monkeypatch, step):
+    root = _root()
+
+    def stop(*args, **kwargs):
+        raise InterruptedError(step)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(pipeline, step, stop)
+        with pytest.raises(InterruptedError):
+            publishing.daily_change_refresh(spark, tiny, root=root)
+    assert not Warehouse(spark, root).has_main_table()
+    assert_same_rows(publishing.daily_change_refresh(spark, tiny, root=root), duckdb_rows(tiny, pipeline.merged_main_rows_sql()))
+
+
+def test_changed_months_switch_together_or_not_at_all(spark, tiny, monkeypatch):
+    from cityline.operators import versions
+    wh, maps = Warehouse(spark, _root()), lookups(spark, tiny)
+    raw = versions.latest_request_versions(tables.read_raw_requests(spark, tiny))
+    pipeline.publish_current(wh, raw, maps)
+    before = wh.main_table().collect()
+    fewer = raw.where("crc32(request_id) % 2 = 0")
+
+    def stop(self, table):
+        raise InterruptedError(table)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "_switch_main", stop)
+        with pytest.raises(InterruptedError):
+            pipeline.publish_changed_months(wh, fewer, maps)
+    assert sorted(map(repr, wh.main_table().collect())) == sorted(map(repr, before))
+    assert len(pipeline.publish_changed_months(wh, fewer, maps)) > 2
+    assert 0 < wh.main_table().count() < len(before)
+
+
+def test_pages_merged_again_change_nothing(spark, tiny):
+    from cityline.operators import versions
+    raw = tables.read_raw_requests(spark, tiny).limit(1)
+    # Two made-up deliveries of one request with the same update time: the later fetch stays.
+    pulls = [raw.select(*[F.lit(status).alias(c) if c == "status_desc" else F.col(c) for c in schemas.RAW_COLUMNS],
+                        F.lit(fetched).cast("timestamp").alias("fetched_at"), F.lit(page).cast("long").alias("page_id"),
+                        F.lit(0).alias("record_index"))
+             for status, fetched, page in (("first", "2024-01-01 00:00:00", 1), ("second", "2024-01-02 00:00:00", 2))]
+    wh, seen = Warehouse(spark, _root()), []
+    current = pipeline.store_current(wh, raw)
+    for pull in (pulls[0], pulls[1], pulls[0]):
+        current = pipeline.store_current(wh, versions.merge(current, pull))
+        seen += [r["status_desc"] for r in current.collect()]
+    assert seen == ["first", "second", "second"]
+
+
 def test_quarantine_job_writes_apart(spark, sf001):
     from cityline.operators.conform import QUARANTINE_SQL
     from cityline.sources.feed import records_cte_sql
