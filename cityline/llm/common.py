@@ -16,6 +16,7 @@ from cityline.sources.tables import table_path
 #: at exactly these characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -29,10 +30,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared work folder and read from there: what follows doesn't compute it again."""
-    path = work_root(df.sparkSession)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written to the shared work folder and read from there: what follows doesn't compute it again.
+
+    Nothing needs the shuffles behind ``df`` after that, so their files are freed at once.
+    """
+    spark, path = df.sparkSession, work_root(df.sparkSession)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def utf8(text: str) -> Column:

@@ -92,7 +92,10 @@ def earlier_runs(docs: DataFrame, window: int) -> DataFrame:
                 c: np.concatenate(x) for c, x in zip(("core", "context", "first", "n"), zip(*parts, strict=True), strict=True)})
 
     place = F.struct("doc", "tie", "first", "n")
-    found = stored(docs.mapInPandas(find, "doc long, tie long, core long, context long, first int, n short"))
+    # Most cores occur once. They are counted on their own, and only places of the others are moved.
+    places = docs.mapInPandas(find, "doc long, tie long, core long, context long, first int, n short")
+    repeated = stored(places.groupBy("core").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("core"))
+    found = stored(places.join(repeated, "core", "left_semi"))
     contexts = found.groupBy("core", "context").agg(F.min(place).alias("one"), F.max(place).alias("other"))
     cores = contexts.groupBy("core").agg(F.count(F.lit(1)).alias("variants"), F.max(F.col("one") != F.col("other")).alias("again"))
     contexts = stored(contexts.join(cores.where("variants > 1 OR again"), "core").select("core", "context", "one", (F.col("one") != F.col("other")).alias("again"), "variants"))
@@ -140,8 +143,8 @@ def remove_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     result, and of other rows with one id, the one with the lesser hash of its text is earlier.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), *_identity(doc_id, text), utf8(text).alias("text"))
-    spans = (earlier_runs(rows.select("doc", "tie", "text"), window).distinct().groupBy("doc", "tie")
-             .agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+    spans = stored(earlier_runs(rows.select("doc", "tie", "text"), window).distinct().groupBy("doc", "tie")
+                   .agg(F.collect_list(F.struct("first", "end")).alias("spans")))
 
     @F.pandas_udf("n_words long, n_removed long, kept_sha256 string")
     def digest(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
