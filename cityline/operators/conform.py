@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityline.functions.parsing import parse_as, parses_as
@@ -26,17 +26,31 @@ def to_raw_rows(records: DataFrame, specs: list[FieldSpec], strict: bool = False
     return records.select(*(keep or []), *raw_columns(specs, strict))
 
 
-def cast_errors(records: DataFrame, specs: list[FieldSpec]) -> DataFrame:
-    """One row per (record, typed field) whose present value does not parse."""
+def cast_errors(records: DataFrame, specs: list[FieldSpec], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (record, typed field) whose present value does not parse (``keep`` columns first)."""
     typed = [s for s in specs if s.data_type in ("timestamp", "double")]
     checks = F.array(*[
         F.struct(F.lit(s.api_field).alias("api_field"), F.col(s.api_field).alias("bad_value"),
                  (F.col(s.api_field).isNotNull() & ~parses_as(F.col(s.api_field), s.data_type)).alias("bad"))
         for s in typed])
-    return (records.select("page_id", "record_index", F.col("sr_number").alias("request_id"),
+    return (records.select(*keep, "page_id", "record_index", F.col("sr_number").alias("request_id"),
                            F.explode(checks).alias("c"))
             .filter("c.bad")
-            .select("page_id", "record_index", "request_id", "c.api_field", "c.bad_value"))
+            .select(*keep, "page_id", "record_index", "request_id", "c.api_field", "c.bad_value"))
+
+
+def first_cast_errors(records: DataFrame, specs: list[FieldSpec]) -> DataFrame:
+    """The first value of each pull that does not parse: by offset, record and the field's place in
+    the raw table. ``fails_first`` marks the lowest of these pulls, where a strict ingest fails."""
+    position = {s.api_field: s.raw_position for s in specs if s.raw_position is not None}
+    place = F.coalesce(*[F.when(F.col("api_field") == f, p) for f, p in position.items()], F.lit(len(specs) + max(position.values())))
+    columns = ["page_offset", "record_index", "place", "page_id", "request_id", "api_field", "bad_value"]
+    first = (cast_errors(records, specs, keep=("pull_id", "page_offset")).withColumn("place", place)
+             .groupBy("pull_id").agg(F.min(F.struct(*columns)).alias("e")))
+    # One row a pull reaches the window.
+    lowest = F.min("pull_id").over(Window.partitionBy())
+    return first.select("pull_id", "e.page_offset", "e.page_id", "e.record_index", "e.request_id", "e.api_field", "e.bad_value",
+                        (F.col("pull_id") == lowest).alias("fails_first"))
 
 
 def with_quarantine_reason(records: DataFrame, specs: list[FieldSpec], min_keys: int = MIN_RECORD_KEYS) -> DataFrame:
@@ -84,6 +98,18 @@ CAST_ERRORS_SQL = " UNION ALL ".join(
     for f, kind in [("sr_created_date", "ts"), ("sr_status_date", "ts"), ("sr_updated_date", "ts"),
                     ("sr_location_x", "d"), ("sr_location_y", "d"), ("sr_location_lat", "d"), ("sr_location_long", "d")])
 
+FIRST_CAST_ERRORS_SQL = f"""
+WITH bad AS ({CAST_ERRORS_SQL}),
+ranked AS (
+  SELECT p.pull_id, p.page_offset, bad.*,
+         row_number() OVER (PARTITION BY p.pull_id ORDER BY p.page_offset, record_index, s.raw_position) AS rn
+  FROM bad JOIN (SELECT DISTINCT page_id, pull_id, page_offset FROM r) p USING (page_id)
+       JOIN (SELECT DISTINCT api_field, raw_position FROM field_specs) s USING (api_field)
+)
+SELECT pull_id, page_offset, page_id, record_index, request_id, api_field, bad_value,
+       pull_id = min(pull_id) OVER () AS fails_first
+FROM ranked WHERE rn = 1"""
+
 QUARANTINE_SQL = """
 WITH q AS (
   SELECT page_id, record_index, sr_number AS request_id, key_count,

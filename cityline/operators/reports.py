@@ -86,9 +86,9 @@ def yearly_volume_by_type(stage: DataFrame) -> DataFrame:
     return agg.withColumn("share", F.col("requests") / F.col("year_total"))
 
 
-def requests_by_place(stage: DataFrame, level: str) -> DataFrame:
-    """Rows and mean latitude/longitude per value of ``level`` (zip code, city or county)."""
-    return stage.groupBy(level).agg(F.count(F.lit(1)).alias("requests"),
+def requests_by_place(stage: DataFrame, *levels: str) -> DataFrame:
+    """Rows and mean latitude/longitude per value of ``levels`` (zip code, city or county, and what else parts them)."""
+    return stage.groupBy(*levels).agg(F.count(F.lit(1)).alias("requests"),
                                     F.avg("location_lat").alias("mean_lat"),
                                     F.avg("location_long").alias("mean_long"))
 
@@ -291,6 +291,11 @@ REQUESTS_BY_PLACE_SQL = """
 SELECT {dim}, count(*) AS requests, avg(location_lat) AS mean_lat, avg(location_long) AS mean_long
 FROM stage GROUP BY {dim}"""
 
+MONTHLY_REQUESTS_BY_CITY_AND_CHANNEL_SQL = """
+SELECT CAST(date_trunc('month', created_date) AS DATE) AS created_month, location_city, method_received,
+       count(*) AS requests, avg(location_lat) AS mean_lat, avg(location_long) AS mean_long
+FROM stage GROUP BY ALL"""
+
 REQUESTS_BY_TYPE_AND_CHANNEL_SQL = """
 SELECT type_desc, method_received, count(*) AS requests,
        count(*) / sum(count(*)) OVER (PARTITION BY type_desc) AS share_of_type

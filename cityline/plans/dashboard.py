@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cityline.operators import clean, quality, reports
+from cityline.operators.stage import with_created_month
 from cityline.plans.context import lookups, stage_rows
 from cityline.sources.tables import read_raw_requests
 
@@ -61,6 +62,11 @@ def requests_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.requests_by_place(stage_rows(spark, tables_dir), "location_city")
 
 
+def monthly_requests_by_city_and_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map view over time: requests and mean position per month, city and channel."""
+    return reports.requests_by_place(with_created_month(stage_rows(spark, tables_dir)), "created_month", "location_city", "method_received")
+
+
 def requests_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.requests_by_place(stage_rows(spark, tables_dir), "location_county")
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.operators import versions
+from cityline.operators import conform, versions
 from cityline.operators.stage import FIXED, StageOptions, transform
 from cityline.plans import pipeline
 from cityline.plans.context import field_specs, lookups
@@ -76,6 +76,20 @@ def ingest_feed_pages(spark: SparkSession, tables_dir: str, strict: bool = False
     return spark.table(f"{wh.raw_db}.{pipeline.RAW_TABLE}")
 
 
+def ingest_feed_pages_strict(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest only if every value can be typed; returns each pull's first value that can't.
+
+    The list is stored before anything lands. If it holds rows, the earlier raw data stays.
+    """
+    wh = _warehouse(spark, root)
+    pages, specs = tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir)
+    errors = conform.first_cast_errors(feed.feed_records(pages, specs), specs)
+    errors = spark.read.schema(errors.schema).parquet(wh.write_dataset(errors, "cast_errors"))
+    if errors.isEmpty():
+        pipeline.ingest(wh, pages, specs, strict=True)
+    return errors
+
+
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Ingest that is stopped after its first batch of pulls and then restarted until it completes."""
     wh = _warehouse(spark, root)

@@ -3,7 +3,7 @@
 import pytest
 
 from cityline.operators import conform, versions
-from cityline.plans import feed_jobs
+from cityline.plans import feed_jobs, publishing
 from cityline.sources import feed
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -25,6 +25,7 @@ def test_feed_job_matches_sql(spark, request, tables, job, sql):
 
 MORE = [
     (feed_jobs.ingest_record_quarantine, feed.records_cte_sql(conform.QUARANTINE_SQL)),
+    (publishing.ingest_feed_pages_strict, feed.records_cte_sql(conform.FIRST_CAST_ERRORS_SQL)),
     (feed_jobs.fetch_error_summary, feed.FETCH_ERROR_SUMMARY_SQL),
     (feed_jobs.stale_feed_updates, versions.feed_cte_sql(versions.STALE_FEED_UPDATES_SQL)),
     (feed_jobs.change_capture_summary, versions.feed_cte_sql(versions.CHANGE_CAPTURE_SQL)),

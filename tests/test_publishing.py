@@ -95,6 +95,21 @@ def test_ingest_strict_fails_and_lenient_nulls(spark, sf001):
     assert raw.count() == feed_jobs.parse_feed_records(spark, sf001).count()
 
 
+def test_strict_ingest_lands_all_or_nothing(spark, tiny, tmp_path):
+    wh = Warehouse(spark, _root())
+    publishing.ingest_feed_pages(spark, tiny, root=wh.root)
+    before = spark.table(f"{wh.raw_db}.{pipeline.RAW_TABLE}").inputFiles()
+    # Made-up pages: one pull of one record, first with a date that can't be read, then with a good one.
+    tables.read_field_specs(spark, tiny).write.parquet(f"{tmp_path}/field_specs.parquet")
+    for date, landed in (("soon", False), ("2024-01-01", True)):
+        rows = [(i, 1, i, 1, dt.datetime(2024, 1, 2), 200, body) for i, body in enumerate((f'[{{"sr_number":"a","sr_created_date":"{date}"}}]', "[]"))]
+        spark.createDataFrame(rows, schemas.API_PAGES_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/api_pages.parquet")
+        errors = publishing.ingest_feed_pages_strict(spark, str(tmp_path), root=wh.root).collect()
+        assert [(e["api_field"], e["bad_value"], e["fails_first"]) for e in errors] == ([] if landed else [("sr_created_date", date, True)])
+        assert (spark.table(f"{wh.raw_db}.{pipeline.RAW_TABLE}").inputFiles() != before) == landed
+    assert spark.table(f"{wh.raw_db}.{pipeline.RAW_TABLE}").count() == 1
+
+
 def test_ingest_with_quarantine_splits_records(spark, sf001):
     wh = Warehouse(spark, _root())
     pages = tables.read_api_pages(spark, sf001)

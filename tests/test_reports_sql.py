@@ -21,6 +21,7 @@ CASES = [
     (dashboard.closed_duration_stats_by_zip, stage_cte_sql(reports.CLOSED_DURATION_STATS_BY_ZIP_SQL)),
     (dashboard.requests_by_zip, stage_cte_sql(reports.REQUESTS_BY_PLACE_SQL.format(dim="location_zip_code"))),
     (dashboard.requests_by_city, stage_cte_sql(reports.REQUESTS_BY_PLACE_SQL.format(dim="location_city"))),
+    (dashboard.monthly_requests_by_city_and_channel, stage_cte_sql(reports.MONTHLY_REQUESTS_BY_CITY_AND_CHANNEL_SQL)),
     (dashboard.requests_by_county, stage_cte_sql(reports.REQUESTS_BY_PLACE_SQL.format(dim="location_county"))),
     (dashboard.requests_by_type_and_channel, stage_cte_sql(reports.REQUESTS_BY_TYPE_AND_CHANNEL_SQL)),
     (dashboard.negative_duration_report, stage_cte_sql(reports.NEGATIVE_DURATION_REPORT_SQL)),
