@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityline.operators import clean, quality, reports
+from cityline.operators import clean, places, quality, reports
 from cityline.operators.stage import with_created_month
 from cityline.plans.context import lookups, stage_rows
 from cityline.sources.tables import read_raw_requests
@@ -164,6 +164,11 @@ def unmapped_city_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmapped_city_values(stage_rows(spark, tables_dir), lookups(spark, tables_dir).city)
 
 
+def propose_city_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A standard city for every unknown city value, by spelling and by place, to extend the alias list."""
+    return places.propose_city_aliases(stage_rows(spark, tables_dir), lookups(spark, tables_dir).city)
+
+
 def unstandardised_status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unstandardised_status_values(stage_rows(spark, tables_dir), lookups(spark, tables_dir).status)
 

@@ -201,6 +201,16 @@ def merge_and_publish(wh: Warehouse, current: DataFrame, pages: DataFrame, specs
     return wh.main_table()
 
 
+def restore_as_of(wh: Warehouse, raw: DataFrame, pages: DataFrame, specs: list[feed.FieldSpec], lookups: Lookups,
+                  as_of: dt.datetime) -> DataFrame:
+    """Bring the main table back to its state at ``as_of``: the load and the pulls finished before it.
+
+    Only months that differ are rewritten, and all switch together. Later pulls stay in the page
+    table, so the next daily refresh merges them again.
+    """
+    return merge_and_publish(wh, versions.latest_request_versions(raw), feed.pulls_finished_before(pages, as_of), specs, lookups)
+
+
 # Reference statements in DuckDB SQL over a ``stage`` relation: the main table's rows, and the
 # rows of the two layout-aware reads with their default parameters.
 MAIN_ROWS_SQL = "SELECT *, CAST(date_trunc('month', created_date) AS DATE) AS created_month FROM stage"
@@ -220,6 +230,13 @@ stage AS ({stage})
 {MAIN_ROWS_SQL}""")
 
 
+def restored_main_rows_sql(as_of: dt.datetime) -> str:
+    """The main table after a merge of only the pulls finished before ``as_of``."""
+    counted = (f"(SELECT * FROM api_pages WHERE pull_id IN (SELECT pull_id FROM api_pages GROUP BY pull_id "
+               f"HAVING max(fetched_at) < TIMESTAMPTZ '{as_of.isoformat()}'))")
+    return merged_main_rows_sql().replace("FROM api_pages", f"FROM {counted}")
+
+
 def feed_delta_rows_sql() -> str:
     from cityline.operators.conform import RAW_FROM_RECORDS_SQL
     from cityline.operators.stage import stage_rows_sql

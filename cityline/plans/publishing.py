@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.operators import conform, versions
+from cityline.operators import conform, places, versions
 from cityline.operators.stage import FIXED, StageOptions, transform
 from cityline.plans import pipeline
 from cityline.plans.context import field_specs, lookups
@@ -17,6 +17,7 @@ from cityline.session import work_root
 from cityline.sources import feed, tables
 
 DEFAULT_RANGE = (dt.datetime(2021, 3, 15), dt.datetime(2021, 6, 1))
+DEFAULT_AS_OF = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
 DEFAULT_MONTH, DEFAULT_CHANNEL = dt.date(2022, 7, 1), "phone"
 
 
@@ -135,6 +136,21 @@ def daily_change_refresh(spark: SparkSession, tables_dir: str, root: str | None
     return pipeline.merge_and_publish(wh, spark.table(current_name), pages, specs, maps)
 
 
+def restore_main_table_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             root: str | None = None) -> DataFrame:
+    """Undo the pulls that had not finished by ``as_of``, e.g. bad ones, or reproduce an old report."""
+    return pipeline.restore_as_of(_warehouse(spark, root), tables.read_raw_requests(spark, tables_dir),
+                                  tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir),
+                                  lookups(spark, tables_dir), as_of)
+
+
+def restore_missing_coordinates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the raw rows with restored coordinates apart from raw, ready for the stage transform."""
+    restored = places.restore_missing_coordinates(tables.read_raw_requests(spark, tables_dir))
+    path = _warehouse(spark, root).write_dataset(restored, "raw_restored")
+    return spark.read.schema(restored.schema).parquet(path)
+
+
 def ingest_record_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Ingest with the width gate and required-field check on: accepted records land in raw,
     quarantined ones are written apart; returns the quarantined records as written."""

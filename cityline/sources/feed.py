@@ -17,6 +17,7 @@ page is one input row, so parsing and exploding run in parallel across pages.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -116,6 +117,16 @@ def check_complete(parsed_pages: DataFrame) -> None:
         raise IncompletePullError(f"incomplete feed pulls: {[r['pull_id'] for r in bad]}")
 
 
+def pulls_finished_before(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """All pages of the pulls whose last fetch came before ``as_of``; a pull still running then adds none.
+
+    Pulls run at most daily, so their ids are few and become a filter of the scan.
+    """
+    last = pages.groupBy("pull_id").agg(F.max("fetched_at").alias("last"))
+    pulls = [r["pull_id"] for r in last.filter(F.col("last") < F.lit(as_of)).collect()]
+    return pages.filter(F.col("pull_id").isin(pulls))
+
+
 def explode_records(pages: DataFrame, specs: list[FieldSpec], keep: list[str]) -> DataFrame:
     """Parse page bodies (declared type) into one row per record with every field as text.
 
