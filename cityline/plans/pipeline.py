@@ -102,6 +102,20 @@ def ingest(wh: Warehouse, pages: DataFrame, specs: list[feed.FieldSpec], strict:
     return IngestResult(path, q_path)
 
 
+def ingest_from_api(wh: Warehouse, fetched: DataFrame, specs: list[feed.FieldSpec]) -> DataFrame:
+    """Store pages as they come from the API, then land their records as a new raw version.
+
+    ``fetched`` comes from ``paged_api``; storing it is the one time it is read, so every page is
+    fetched once. The raw table moves on only when all pages are stored. Returns the raw rows with
+    the page and position that each came from.
+    """
+    pages = wh.spark.read.schema(schemas.API_PAGES_SCHEMA).parquet(wh.write_dataset(fetched, "pages"))
+    rows = conform.to_raw_rows(feed.feed_records(pages, specs), specs, keep=["pull_id", "page_id", "record_index"])
+    path = wh.write_dataset(rows, "raw")
+    wh.point_table(wh.raw_db, RAW_TABLE, path, schemas.RAW_SCHEMA)
+    return wh.spark.read.schema(rows.schema).parquet(path)
+
+
 class IngestStopped(RuntimeError):
     """Raised by a resumable ingest told to stop early (used to exercise restarts)."""
 

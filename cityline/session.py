@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cityline",
                   driver_memory: str | None = None, extra: dict[str, str] | None = None) -> SparkSession:
@@ -59,6 +61,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def import_package_on_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package where the session's process has it."""
+    places = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_ROOT not in places:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, places), PACKAGE_ROOT])
+
+
 def work_root(spark: SparkSession) -> str:
     """A fresh folder for one run's outputs, under the shared checkpoint folder."""
     base = spark.conf.get("cityline.work.root", None) or ensure_checkpoint_dir(spark)

@@ -24,19 +24,30 @@ plain HTTP GET).
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import importlib
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from cityline import schemas
+from cityline.session import import_package_on_workers
 
 TRANSIENT = {429, 500, 502, 503, 504}
 
+Fetch = Callable[[int, int, int, int], dict]
+
+PAGE_BATCH = pa.schema([
+    ("page_id", pa.int64()), ("pull_id", pa.int64()), ("page_offset", pa.int64()), ("page_limit", pa.int32()),
+    ("fetched_at", pa.timestamp("us", tz="UTC")), ("status_code", pa.int32()), ("body", pa.string())])
+
 
 def http_get(url: str, query: str, timeout: float = 60.0) -> tuple[int, str]:
     """Plain HTTP GET of ``url?query``; returns (status, body) for any HTTP status."""
@@ -77,6 +88,62 @@ def _fetch_with_retries(fetch, url: str, query: str, retries: int) -> tuple[int,
     raise RuntimeError(f"page fetch kept failing: {url}?{query}")
 
 
+def http_feed(url: str, params: str = "", timeout: float = 60.0) -> Fetch:
+    """Fetches pages of a live API for ``fetch_pulls``."""
+
+    def fetch(pull_id: int, offset: int, limit: int, attempt: int) -> dict:
+        status, body = http_get(url, _query(limit, offset, params), timeout)
+        return {"status_code": status, "body": body}
+
+    return fetch
+
+
+def _usable_page(fetch: Fetch, pull_id: int, offset: int, limit: int, attempts: int, wait: float) -> tuple[dict, int]:
+    """The first response that is a JSON array, and its length. Failures and cut-off bodies are asked for again."""
+    for attempt in range(attempts):
+        try:
+            page = fetch(pull_id, offset, limit, attempt)
+            records = json.loads(page["body"]) if page["status_code"] == 200 else None
+        except (urllib.error.URLError, TimeoutError, ConnectionError, http.client.HTTPException, ValueError):
+            records = None
+        if isinstance(records, list):
+            known = {"page_id": pull_id * 1_000_000 + offset // limit, "fetched_at": dt.datetime.now(dt.timezone.utc)}
+            return known | page | {"pull_id": pull_id, "page_offset": offset, "page_limit": limit}, len(records)
+        time.sleep(min(wait * 2 ** min(attempt, 10), 60))
+    raise RuntimeError(f"pull {pull_id} got no usable page at offset {offset} in {attempts} attempts")
+
+
+def _pages_of_pull(fetch: Fetch, pull_id: int, limit: int, attempts: int, wait: float) -> Iterator[dict]:
+    offset, short = 0, False
+    while True:
+        page, records = _usable_page(fetch, pull_id, offset, limit, attempts, wait)
+        if records and short:
+            raise RuntimeError(f"pull {pull_id}: the page before offset {offset} holds fewer than {limit} records but isn't the last")
+        yield page
+        if not records:
+            return
+        offset, short = offset + limit, records < limit
+
+
+def fetch_pulls(pulls: DataFrame, fetch: Fetch, attempts: int = 6, wait: float = 1.0, at_once: int = 8) -> DataFrame:
+    """Page through the API for each row of ``pulls`` (``pull_id``, ``page_limit``) until a page comes back empty.
+
+    Returns the first usable response of every offset in the shape of the page table. Each action
+    on the result fetches again, so store it first. A pull needs its pages in order; ``at_once``
+    pulls run side by side, and a task holds one page at a time. ``fetch(pull_id, offset, limit,
+    attempt)`` returns ``status_code`` and ``body``, and ``page_id`` and ``fetched_at`` if it knows them.
+    """
+    import_package_on_workers(pulls.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pull in batch.to_pylist():
+                for page in _pages_of_pull(fetch, pull["pull_id"], pull["page_limit"], attempts, wait):
+                    yield pa.RecordBatch.from_pylist([page], schema=PAGE_BATCH)
+
+    return pulls.select("pull_id", "page_limit").repartition(at_once).mapInArrow(run, schemas.API_PAGES_SCHEMA)
+
+
 class PageRequest(InputPartition):
     def __init__(self, offset: int, expected: int):
         self.offset = offset
