@@ -61,14 +61,20 @@ def refresh_weekly(spark: SparkSession, tables_dir: str, root: str | None = None
     return pipeline.refresh_weekly(wh, tables.read_raw_requests(spark, tables_dir), lookups(spark, tables_dir))
 
 
+def _published(spark: SparkSession, tables_dir: str, root: str | None) -> DataFrame:
+    """The main table of the warehouse at ``root``, published first if there is none."""
+    wh = _warehouse(spark, root)
+    return wh.main_table() if wh.has_main_table() else refresh_weekly(spark, tables_dir, root=wh.root)
+
+
 def month_range_read(spark: SparkSession, tables_dir: str, from_ts: dt.datetime = DEFAULT_RANGE[0],
-                     to_ts: dt.datetime = DEFAULT_RANGE[1]) -> DataFrame:
-    return pipeline.month_range(refresh_weekly(spark, tables_dir), from_ts, to_ts)
+                     to_ts: dt.datetime = DEFAULT_RANGE[1], root: str | None = None) -> DataFrame:
+    return pipeline.month_range(_published(spark, tables_dir, root), from_ts, to_ts)
 
 
 def channel_month_read(spark: SparkSession, tables_dir: str, month: dt.date = DEFAULT_MONTH,
-                       channel: str = DEFAULT_CHANNEL) -> DataFrame:
-    return pipeline.channel_month(refresh_weekly(spark, tables_dir), month, channel)
+                       channel: str = DEFAULT_CHANNEL, root: str | None = None) -> DataFrame:
+    return pipeline.channel_month(_published(spark, tables_dir, root), month, channel)
 
 
 def ingest_feed_pages(spark: SparkSession, tables_dir: str, strict: bool = False, root: str | None = None) -> DataFrame:

@@ -64,7 +64,10 @@ def test_range_and_channel_reads(spark, sf001):
     assert_same_rows(got, duckdb_rows(sf001, stage_cte_sql(pipeline.MONTH_RANGE_READ_SQL)))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2021-03-01" in plan and "2021-06-01" in plan
-    got = publishing.channel_month_read(spark, sf001)
+    root = _root()
+    publishing.refresh_weekly(spark, sf001, root=root)
+    got = publishing.channel_month_read(spark, sf001, root=root)
+    assert len(os.listdir(f"{root}/main")) == 1  # the table that was there is read, not built again
     assert_same_rows(got, duckdb_rows(sf001, stage_cte_sql(pipeline.CHANNEL_MONTH_READ_SQL)))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(method_received,phone)" in plan
