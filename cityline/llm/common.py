@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.session import ensure_checkpoint_dir, work_root
+from cityline.session import ensure_checkpoint_dir, import_package_on_workers, work_root
 from cityline.sources.tables import table_path
 
 #: A word is a run of characters other than ASCII white space. ``bytes.split()`` cuts UTF-8 text
@@ -17,15 +16,12 @@ from cityline.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a tables folder. Python workers find this package where the session's process has it."""
     ensure_checkpoint_dir(spark)
-    places = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if PACKAGE_ROOT not in places:
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, places), PACKAGE_ROOT])
+    import_package_on_workers(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
