@@ -83,7 +83,8 @@ class ItemIndex:
         rare = [len(items) <= RARE_SHARE * len(self.ids) + 1 for items, _ in self.postings]
         self.lengths = np.array([len(p[0]) * r for p, r in zip(self.postings, rare, strict=True)] + [0])
         self.offsets = np.cumsum(self.lengths) - self.lengths
-        self.rare_items, self.rare_impacts = (np.array([x for p, r in zip(self.postings, rare, strict=True) if r for x in p[k]]) for k in (0, 1))
+        self.rare_items, self.rare_impacts = (np.array([x for p, r in zip(self.postings, rare, strict=True) if r for x in p[k]], kind)
+                                              for k, kind in enumerate((np.int64, np.float64)))
         self.common = np.zeros(len(self.ids))
         for (items_of, impacts), r in zip(self.postings, rare, strict=True):
             if not r:
@@ -124,7 +125,8 @@ class ItemIndex:
         """Items found in a document and their overlap. Any ``reach`` words lie within one passage."""
         rows = np.fromiter(map(self.row.get, words, repeat(-1)), np.int64, len(words))
         rare = np.flatnonzero(self.lengths[rows] > 0)
-        if not len(rare):
+        # Without a rare term, only an item whose common terms suffice can be there.
+        if not (rows >= 0).any() or not len(rare) and self.common.max() < MIN_SCORE - 1e-6:
             return {}
         # Scores of the rare terms by stretch of ``reach`` words; a passage is two stretches.
         first, length = self.offsets[rows[rare]], self.lengths[rows[rare]]

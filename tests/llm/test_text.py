@@ -67,6 +67,14 @@ def test_benchmark_leaks(spark):
     assert decontaminate.leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_items_without_a_rare_term_are_found(spark):
+    texts = [f"Which of the {a} lies by the {b} of the king? It is the {b} one of {a}." for a, b in (("hills", "gate"), ("lakes", "road"), ("towns", "mill"))]
+    items = spark.createDataFrame([(10 * k + i, t) for i, t in enumerate(texts) for k in (1, 2)], "item_id long, text string")
+    docs = spark.createDataFrame([(0, texts[0]), (1, "some words before " * 90 + texts[1] + " and after" * 90), (2, "the king of the hills"), (3, "none")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()) == [(0, 10), (0, 20), (1, 11), (1, 21)]
+    assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == {2, 3}
+
+
 def test_wand_finds_what_full_scoring_finds():
     words = [f"w{i}" for i in range(60)]
     index = decontaminate.ItemIndex([(i, " ".join(words[(i * k) % 60] for k in range(1, 12)).encode()) for i in range(1, 50)])
