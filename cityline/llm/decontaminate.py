@@ -58,7 +58,7 @@ def question_and_answer(text: bytes) -> list[set[tuple[bytes, ...]]]:
 class ItemIndex:
     """BM25 postings of a group of items, with each term's greatest impact per block."""
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    def __init__(self, items: list[tuple[int | None, bytes]]):
         self.ids = [i for i, _ in items]
         words = [terms(t) for _, t in items]
         self.parts = [question_and_answer(t) for _, t in items]
@@ -121,13 +121,16 @@ class ItemIndex:
             cursors = [c for c in cursors if c[0] >= 0]
         return found
 
-    def leaked(self, words: list[bytes]) -> dict[int, float]:
-        """Items found in a document and their overlap. Any ``reach`` words lie within one passage."""
+    def leaked(self, words: list[bytes]) -> list[tuple[int | None, float]]:
+        """Items found in a document and their overlap. Any ``reach`` words lie within one passage.
+
+        Texts of one id are one item; each text without an id is an item of its own.
+        """
         rows = np.fromiter(map(self.row.get, words, repeat(-1)), np.int64, len(words))
         rare = np.flatnonzero(self.lengths[rows] > 0)
         # Without a rare term, only an item whose common terms suffice can be there.
         if not (rows >= 0).any() or not len(rare) and self.common.max() < MIN_SCORE - 1e-6:
-            return {}
+            return []
         # Scores of the rare terms by stretch of ``reach`` words; a passage is two stretches.
         first, length = self.offsets[rows[rare]], self.lengths[rows[rare]]
         at = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
@@ -136,7 +139,7 @@ class ItemIndex:
         sums = sums.reshape(-1, n)
         starts = np.arange(max(1, stretches - 1)) * self.reach
         bounds = (sums[:-1] + sums[1:] + self.common)[:len(starts)].max(axis=1)
-        found: dict[int, float] = {}
+        found: dict[tuple[bool, int], float] = {}
         for start in starts[bounds >= MIN_SCORE - 1e-6].tolist():
             own = np.unique(rows[start:start + 2 * self.reach])
             held = None
@@ -145,15 +148,16 @@ class ItemIndex:
                 overlap = min(len(part & {run for run in zip(*(held[i:] for i in range(len(next(iter(part))))), strict=False)}) / len(part)
                               for part in self.parts[at])
                 if overlap >= MIN_OVERLAP:
-                    found[self.ids[at]] = max(overlap, found.get(self.ids[at], 0.0))
-        return found
+                    item = (True, at) if self.ids[at] is None else (False, self.ids[at])
+                    found[item] = max(overlap, found.get(item, 0.0))
+        return [(None if unnamed else i, overlap) for (unnamed, i), overlap in sorted(found.items())]
 
 
 def item_groups(items: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[ItemIndex]:
     """Indexes over all items that have a word, shortest items first, read in groups of bounded size."""
-    rows = (items.select(F.col(item_id).cast("long").alias("i"), utf8(text).alias("t")).where("i IS NOT NULL").distinct()
+    rows = (items.select(F.col(item_id).cast("long").alias("i"), utf8(text).alias("t")).distinct()
             .orderBy(F.octet_length("t"), "i", "t"))
-    group: list[tuple[int, bytes]] = []
+    group: list[tuple[int | None, bytes]] = []
     for i, t in rows.toLocalIterator():
         size = len(terms(t))
         if group and (len(group) == GROUP_ITEMS or size > max(SHORT_ITEM, 2 * len(terms(group[0][1])))):
@@ -172,7 +176,7 @@ def leaked_items(text: str, index: ItemIndex, spark: SparkSession) -> Column:
     @F.pandas_udf("array<struct<item_id: long, overlap: double>>")
     def column(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([[{"item_id": i, "overlap": x} for i, x in sorted(shared.value.leaked(terms(t)).items())] for t in batch], dtype=object)
+            yield pd.Series([[{"item_id": i, "overlap": x} for i, x in shared.value.leaked(terms(t))] for t in batch], dtype=object)
 
     return column(utf8(text))
 
@@ -180,8 +184,8 @@ def leaked_items(text: str, index: ItemIndex, spark: SparkSession) -> Column:
 def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, item_id, overlap): one row for each document and each test item that it holds.
 
-    ``items`` has ``item_id`` and ``text``; items without an id or a word are ignored. Null and
-    empty texts hold nothing. Repeated rows are reported as often as they come. Without items the
+    ``items`` has ``item_id`` and ``text``; items without a word are ignored, and those without an
+    id are reported with a null ``item_id``. Null and empty texts hold nothing. Repeated rows are reported as often as they come. Without items the
     result is empty.
     """
     found = [docs.select(F.col(doc_id).alias("doc_id"), F.explode(leaked_items(text, index, docs.sparkSession)).alias("hit"))

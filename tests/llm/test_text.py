@@ -75,6 +75,14 @@ def test_items_without_a_rare_term_are_found(spark):
     assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == {2, 3}
 
 
+def test_items_without_an_id_are_found(spark):
+    texts = ["Who built the wooden bridge over the Arl? Two brothers from the upper valley.", "When does the ferry leave the old harbour? At dawn, if the wind allows."]
+    items = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[1])], "item_id long, text string")
+    docs = spark.createDataFrame([(0, texts[0]), (1, " ".join(texts)), (2, "the old bridge")], "doc_id long, text string")
+    assert Counter((r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()) == Counter([(0, None), (1, None), (1, None), (1, 7)])
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, items).collect()] == [2]
+
+
 def test_wand_finds_what_full_scoring_finds():
     words = [f"w{i}" for i in range(60)]
     index = decontaminate.ItemIndex([(i, " ".join(words[(i * k) % 60] for k in range(1, 12)).encode()) for i in range(1, 50)])
