@@ -7,6 +7,10 @@ stood earlier, the factor is carried on as far as both agree. Parsing resumes wi
 that reaches over the factor's end, so that no copied run across a boundary is missed. All equal
 runs have equal anchors and so meet in one block; the parts of a document that no block shares
 are not sent anywhere.
+
+An anchor whose stretches differ in very many ways (the edge of a passage that many documents
+quote) is not parsed in one task. Its runs are dealt out by their own hashes, and the earliest of
+each is found by counting.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from cityline.llm.common import read_table, stored, utf8, whole_groups
 from cityline.llm.suffixes import SYMBOLS
 
 CORE_WORDS = 6
+#: Distinct stretches up to which an anchor is parsed in one task.
+PARSED_STRETCHES = 20_000
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -105,8 +111,11 @@ def earlier_runs(docs: DataFrame, window: int) -> DataFrame:
     whole = (found.join(again, (found["core"] == F.col("c")) & (found["context"] == again["context"])).where(place != F.col("one"))
              .select("doc", "tie", "first", (F.col("first") + F.col("n")).alias("end")))
 
-    wanted = (contexts.where("variants > 1").groupBy(F.col("one.doc").alias("doc"), F.col("one.tie").alias("tie"))
-              .agg(F.collect_list(F.struct("one.first", "one.n", "core")).alias("cuts")))
+    def with_cuts(chosen: Column) -> DataFrame:
+        """Documents with those of their stretches that are the earliest of their kind, for the chosen anchors."""
+        wanted = (contexts.where(chosen).groupBy(F.col("one.doc").alias("doc"), F.col("one.tie").alias("tie"))
+                  .agg(F.collect_list(F.struct("one.first", "one.n", "core")).alias("cuts")))
+        return docs.dropDuplicates(["doc", "tie"]).join(wanted, ["doc", "tie"]).select("doc", "tie", "text", "cuts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,10 +132,31 @@ def earlier_runs(docs: DataFrame, window: int) -> DataFrame:
             own = place[runs[:, 0]]
             yield pd.DataFrame({"doc": own[:, 0], "tie": own[:, 1], "first": own[:, 2] + runs[:, 1], "end": own[:, 2] + runs[:, 2]})
 
-    parsed = (docs.dropDuplicates(["doc", "tie"]).join(wanted, ["doc", "tie"]).select("doc", "tie", "text", "cuts")
+    parsed = (with_cuts((F.col("variants") > 1) & (F.col("variants") <= PARSED_STRETCHES))
               .mapInPandas(cut, "doc long, tie long, first int, core long, words binary")
               .repartition("core").sortWithinPartitions("core").mapInPandas(parse, "doc long, tie long, first int, end int"))
-    return whole.unionByName(parsed)
+    found_runs = whole.unionByName(parsed)
+    many = F.col("variants") > PARSED_STRETCHES
+    if not contexts.where(many).limit(1).count():
+        return found_runs
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            starts, runs = [], []
+            for text, cuts in zip(batch["text"], batch["cuts"], strict=True):
+                at = np.concatenate([np.arange(c["first"], c["first"] + c["n"]) for c in cuts])
+                starts.append(at)
+                runs.append(mixed(span_hashes(prefix_hashes(word_codes(text)), at, at + window)).view(np.int64))
+            if starts:
+                n = [len(at) for at in starts]
+                yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), n), "tie": np.repeat(batch["tie"].to_numpy(), n),
+                                    "first": np.concatenate(starts), "run": np.concatenate(runs)})
+
+    dealt = stored(with_cuts(many).mapInPandas(spell, "doc long, tie long, first int, run long"))
+    start = F.struct("doc", "tie", "first")
+    common = dealt.groupBy("run").agg(F.count(F.lit(1)).alias("times"), F.min(start).alias("least")).where("times > 1").select("run", "least")
+    counted = dealt.join(common, "run").where(start != F.col("least")).select("doc", "tie", "first", (F.col("first") + 1).alias("end"))
+    return found_runs.unionByName(counted)
 
 
 def _identity(doc_id: str, text: str) -> list[Column]:

@@ -82,7 +82,7 @@ def test_one_place_of_each_string_stays(spark):
     assert max(count.values()) > 1 and not [s for s, n in left.items() if n > 1 and count[s] > 1]
 
 
-def test_copied_passages(spark):
+def test_copied_passages(spark, monkeypatch):
     docs = documents(spark)
     rows = sorted({(r.doc_id, r.text) for r in docs.collect()}, key=lambda r: (r[0] is None, r[0] or 0))
     ties = {(r.doc_id, r.text): r.tie for r in docs.select("doc_id", "text", *factors._identity("doc_id", "text")).collect()}
@@ -100,6 +100,21 @@ def test_copied_passages(spark):
         expected[doc_id, text] = (doc_id, len(words), sum(marks), hashlib.sha256(kept.encode()).hexdigest())
     wanted = Counter(expected[r.doc_id, r.text] for r in docs.collect())
     assert Counter(map(tuple, factors.remove_copies(docs).collect())) == wanted
+    # Anchors with many different stretches are counted instead of parsed; the result is the same.
+    monkeypatch.setattr(factors, "PARSED_STRETCHES", 3)
+    assert Counter(map(tuple, factors.remove_copies(docs).collect())) == wanted
+
+
+def test_edges_of_a_common_passage_are_not_held_in_one_task(spark, monkeypatch):
+    def parse_in_one_task(stretches, place, window):
+        raise AssertionError(f"{len(stretches)} stretches in one task")
+
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(30)), passage, *(f"b{i}x{k}" for k in range(30))]) for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(factors, "PARSED_STRETCHES", 1, raising=False)
+    monkeypatch.setattr(factors, "copied_runs", parse_in_one_task)
+    assert {r.doc_id: r.n_removed for r in factors.remove_copies(docs).collect()} == {i: 40 if i else 0 for i in range(50)}
 
 
 def test_empty_tables(spark):
