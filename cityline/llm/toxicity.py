@@ -236,20 +236,28 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
     """Fit on the labelled texts with the least hashes of their ids, within ``FIT_ROWS`` and ``FIT_BYTES``.
 
-    Rows with a null id or a label other than 0 and 1 are not used. Without labels of both kinds there is no model.
+    A text that no longer fits is left out, and very long ones come last, so that they take no room
+    from the others. Rows with a null id or a label other than 0 and 1 are not used. Without
+    labelled texts of both kinds there is no model; if there are, but not within the limits, it is an error.
     """
-    chosen = (labels.select(F.col(doc_id).alias("labelled"), F.col(toxic).cast("int").alias("toxic"))
-              .where("labelled IS NOT NULL AND toxic IN (0, 1)").orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(FIT_ROWS))
+    usable = (labels.select(F.col(doc_id).alias("labelled"), F.col(toxic).cast("int").alias("toxic"))
+              .where("labelled IS NOT NULL AND toxic IN (0, 1)"))
+    chosen = usable.orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(FIT_ROWS)
     rows = (docs.select(F.col(doc_id).alias("id"), utf8(text).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
             .select("id", "text", "toxic").checkpoint())
     texts, marks, size = [], [], 0
-    for row in rows.orderBy(F.xxhash64("id"), "text", "toxic").toLocalIterator():
+    length = F.octet_length("text")
+    for row in rows.where(length <= FIT_BYTES).orderBy(length > FIT_BYTES // 100, F.xxhash64("id"), "text", "toxic").toLocalIterator():
+        if size + len(row["text"]) > FIT_BYTES:
+            continue
         size += len(row["text"])
-        if size > FIT_BYTES:
-            break
         texts.append(bytes(row["text"]))
         marks.append(row["toxic"])
-    return ToxicityModel(texts, np.array(marks)) if len(set(marks)) == 2 else None
+    if len(set(marks)) == 2:
+        return ToxicityModel(texts, np.array(marks))
+    if usable.join(docs.select(F.col(doc_id).alias("labelled")), "labelled", "left_semi").select("toxic").distinct().count() == 2:
+        raise ValueError("Toxic and clean labelled texts exist, but those within the limits of the fit are not of both kinds.")
+    return None
 
 
 def toxicity(model: ToxicityModel | None, text: str, spark: SparkSession) -> Column:

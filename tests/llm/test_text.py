@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityline.llm import decontaminate, html_text, mixing, quality_rules, token_counts, toxicity, warc
 from cityline.llm.common import read_table
@@ -55,6 +56,22 @@ def test_models_without_labels(spark):
     assert quality_rules.judge_quality(docs, no_labels).where("kept = base_failed").count() == 0
 
 
+def test_a_very_long_labelled_text_does_not_end_the_fit(spark, monkeypatch):
+    first = spark.range(90).orderBy(F.xxhash64("id")).first().id
+    # Made up for the test: "grumbk" stands for a toxic word.
+    rows = [(i, "a calm word about the town " * (900 if i == first else 2) + ("grumbk" if i % 3 == 0 and i != first else "hall"), int(i % 3 == 0 and i != first))
+            for i in range(90)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = labelled.drop("toxic"), labelled.select("doc_id", "toxic")
+    for limit in (20_000, 25_000):
+        monkeypatch.setattr(toxicity, "FIT_BYTES", limit)
+        left = {r.doc_id for r in toxicity.without_toxic(docs, labels).collect()}
+        assert left == {i for i, _, toxic in rows if not toxic}
+    monkeypatch.setattr(toxicity, "FIT_BYTES", 10)
+    with pytest.raises(ValueError, match="both kinds"):
+        toxicity.without_toxic(docs, labels)
+
+
 def test_benchmark_leaks(spark):
     items = ["What is the tallest hill of the old county and who climbed it first? The grey one, by a shepherd in spring.",
              "Name the three rivers that meet below the mill. They are the Arl, the Besk and the Tonn.", "", None]
