@@ -21,3 +21,8 @@ def documents(spark, seed=5):
     rows = [(i, t, "en", f"s{i % 3}" if i % 7 else None, len(t or ""), "x", 1) for i, t in enumerate(texts)]
     rows += [rows[3], rows[3], (None, texts[2], None, None, None, None, None), (4, "another text under a known id " * 3, "en", "s1", 1, "y", 2)]
     return spark.createDataFrame(rows, SCHEMA)
+
+
+def text_table(spark, rows):
+    """A table of (doc_id, text)."""
+    return spark.createDataFrame(rows, "doc_id long, text string")
