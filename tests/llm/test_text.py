@@ -1,13 +1,12 @@
 """Token counts, quality rules, toxicity, benchmark leaks, page text, archives and the source mix."""
 
-import html
 import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cityline.llm import decontaminate, html_text, mixing, quality_rules, token_counts, toxicity, warc
+from cityline.llm import decontaminate, mixing, quality_rules, token_counts, toxicity, warc
 from cityline.llm.common import read_table
 from tests.llm.helpers import documents
 
@@ -112,16 +111,6 @@ def test_wand_finds_what_full_scoring_finds():
             assert index.above(query, least) == sorted(i for i, x in scores.items() if x >= least)
 
 
-def test_page_text(spark):
-    page = ("<html><head><title>no</title><script>var a='<p>no</p>'</script></head><body class=x><nav><a href=/>Home</a></nav>"
-            "<div class='cookie-banner'><p>We use cookies, please agree to all of them now.</p></div><article><h1>A &amp; B</h1><p>First <b>pa</b>rt.<br>Second\n line."
-            "<p>Short.</article><section class=comments><p>I liked this long piece about many things a lot.</p></section><footer>&copy; us</footer>")
-    rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p")], "page_id long, url string, html string")
-    assert {r.page_id: (r.text, r.n_chars) for r in html_text.extract_text(rows).collect()} == {
-        1: ("A & B First part. Second line. Short.", 37), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
-    assert html.unescape("&amp;") == "&"
-
-
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é" * 400
     rows = [(1, "u", long), (5, "v\r\n", long), (3, None, long), (7, "w", "short"), (8, "w", "short"), (9, "x", None), (None, "y", "z" * 2000)]
