@@ -7,9 +7,10 @@ grow. When the trie is full, its largest subtrees are spilled as sorted runs. Sp
 runs out by their first two words and merges them, and one walk through the merged runs sums up all
 phrases.
 
-A phrase can't be frequent if one of its words isn't. Words are counted first, and a bit field of
-bounded size tells which may be frequent; runs end at all others. In a corpus with more frequent
-words than the field can tell apart, fewer runs are cut short and the results stay the same.
+A phrase can't be frequent if one of its words or pairs of neighbours isn't. Both are counted first,
+pairs by hash, and bit fields of bounded size tell which may be frequent; runs end at all others. In
+a corpus with more frequent words and pairs than the fields can tell apart, fewer runs are cut short
+and the results stay the same.
 """
 
 from __future__ import annotations
@@ -20,14 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cityline.llm.anchors import mixed
 from cityline.llm.common import read_table, small_batches, stored, utf8
 
 #: Tabs part words like spaces; a full stop stands for every mark that parts phrases.
 PLAIN = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 FIELD_BITS = 1 << 20
+#: Pairs are counted in this many slots, which are handed on in blocks.
+PAIR_BITS, BLOCK_SLOTS = 24, 1 << 16
 WORD_BITS = 20
 #: Entries at which a container bursts, a trie spills, and a word count is handed on.
 BURST_ENTRIES, SPILL_ENTRIES, COUNTED_WORDS = 1 << 13, 1 << 20, 1 << 19
@@ -51,16 +57,16 @@ class HatTrie:
     def __init__(self, max_words: int):
         self.max_words, self.nodes, self.size = max_words, {}, 0
 
-    def add(self, numbers: np.ndarray) -> None:
-        """Count the runs that start at each place of a text, given as word numbers; 0 ends a run."""
-        wide = np.concatenate([numbers, np.zeros(self.max_words, np.int64)])
-        first = np.flatnonzero((wide[:len(numbers)] > 0) & (wide[1:len(numbers) + 1] > 0))
+    def add(self, numbers: np.ndarray, goes_on: np.ndarray) -> None:
+        """Count the runs that start at each place of a text, given as word numbers and whether a run goes on after each."""
+        wide, goes_on = (np.concatenate([x, np.zeros(self.max_words, x.dtype)]) for x in (numbers, goes_on))
+        first = np.flatnonzero(goes_on)
         if not len(first):
             return
         first = first[np.argsort(wide[first] << WORD_BITS | wide[first + 1], kind="stable")]
         going, tail = np.ones(len(first), bool), np.zeros(len(first), np.int64)
         for k in range(2, self.max_words):
-            going &= wide[first + k] > 0
+            going &= goes_on[first + k - 1]
             tail = tail << WORD_BITS | wide[first + k] * going
         one, two, tails = wide[first], wide[first + 1], tail.tolist()
         shift = WORD_BITS * (self.max_words - 2)
@@ -110,15 +116,23 @@ class FrequentWords(dict):
 
     def __init__(self, field: np.ndarray):
         super().__init__()
-        self.field, self.names = field, [""]
+        self.field, self.names, self.codes = field, [""], [0]
 
     def __missing__(self, word: bytes) -> int:
         if word == b"." or not self.field[zlib.crc32(word) % FIELD_BITS]:
             return 0
         self.names.append(spelled(word))
+        self.codes.append(xxhash.xxh64_intdigest(word))
         self[word] = len(self.names) - 1
         return self[word]
 
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' words as numbers, the places followed by another word, and the slots of these pairs."""
+        numbers = np.fromiter((n for text in texts for n in (*map(self.__getitem__, tokens(text)), 0)), np.int64)
+        first = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+        codes = np.array(self.codes, np.uint64)[numbers]
+        return numbers, first, (mixed(codes[first] * np.uint64(0x9E3779B97F4A7C15) + codes[first + 1]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(lang, phrase, n) of every word."""
@@ -143,14 +157,44 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def frequent_pairs(texts: DataFrame, known: Broadcast, least: int) -> np.ndarray:
+    """A bit for each slot of pairs that come ``least`` times or more together."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, slots = FrequentWords(np.unpackbits(known.value)), np.zeros(1 << PAIR_BITS, np.int32)
+        for batch in batches:
+            for held in small_batches(batch["text"]):
+                np.add.at(slots, numbers.read(held)[2], 1)
+                if len(numbers) > COUNTED_WORDS:
+                    numbers = FrequentWords(numbers.field)
+        blocks = slots.reshape(-1, BLOCK_SLOTS)
+        for block in np.flatnonzero(blocks.any(axis=1)).tolist():
+            yield pd.DataFrame({"block": [block], "slots": [zlib.compress(blocks[block].tobytes(), 1)]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, slots in zip(batch["block"].tolist(), batch["slots"], strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(slots), np.int32).astype(np.int64)
+        for block, total in sums.items():
+            yield pd.DataFrame({"block": [block], "slots": [np.packbits(total >= least).tobytes()]})
+
+    field = np.zeros((1 << PAIR_BITS) // 8, np.uint8).reshape(-1, BLOCK_SLOTS // 8)
+    parts = texts.mapInPandas(count, "block int, slots binary").repartition("block").mapInPandas(add, "block int, slots binary")
+    for block, bits in parts.toLocalIterator():
+        field[block] = np.frombuffer(bits, np.uint8)
+    return field.ravel()
+
+
 def count_phrases(texts: DataFrame, words: DataFrame, least: int, max_words: int) -> DataFrame:
     """(lang, phrase, n) of every phrase of two words or more with at least ``least`` places; ``words`` are the frequent ones."""
     field = np.zeros(FIELD_BITS, bool)
     field[words.select((F.crc32(F.col("phrase").cast("binary")) % FIELD_BITS).alias("bit")).distinct().toPandas()["bit"]] = True
-    known = texts.sparkSession.sparkContext.broadcast(np.packbits(field))
+    context = texts.sparkSession.sparkContext
+    known = context.broadcast(np.packbits(field))
+    pairs = context.broadcast(frequent_pairs(texts, known, least))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = FrequentWords(np.unpackbits(known.value).astype(bool))
+        numbers, frequent = FrequentWords(np.unpackbits(known.value)), np.unpackbits(pairs.value).astype(bool)
         tries: dict[str, HatTrie] = {}
 
         def spilled(entries_left: int) -> Iterator[pd.DataFrame]:
@@ -172,7 +216,10 @@ def count_phrases(texts: DataFrame, words: DataFrame, least: int, max_words: int
             for lang, part in batch.groupby("lang", sort=False):
                 trie = tries.setdefault(lang, HatTrie(max_words))
                 for held in small_batches(part["text"]):
-                    trie.add(np.array([n for text in held for n in (*map(numbers.__getitem__, tokens(text)), 0)], np.int64))
+                    found, first, slots = numbers.read(held)
+                    goes_on = np.zeros(len(found), bool)
+                    goes_on[first] = frequent[slots]
+                    trie.add(found, goes_on)
                     if sum(t.size for t in tries.values()) > SPILL_ENTRIES:
                         yield from spilled(SPILL_ENTRIES // 2 // len(tries))
                     if len(numbers.names) > (1 << WORD_BITS) - (1 << 19):
