@@ -45,16 +45,18 @@ class Lookups:
         return cls(maps["city"], maps["status"], maps["channel"])
 
 
-def transform(raw: DataFrame, lookups: Lookups, options: StageOptions = StageOptions()) -> DataFrame:
+def transform(raw: DataFrame, lookups: Lookups, options: StageOptions = StageOptions(), keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows -> stage rows. One output row per kept input row; repeats are kept.
 
+    ``keep`` names further columns to carry along; they must not be strings, which aliases rewrite.
+
     Steps, in an order that matters: drop incomplete rows; calendar fields of ``created_date``;
     title-case and alias the city; standardise the status; categorise the channel; closed-only
     duration (after the status is standardised, so ``Resolved`` counts as ``Closed``).
     A single map-only stage: no shuffle.
     """
     subset = schemas.RAW_COLUMNS_KEPT_IN_STAGE if options.narrow_drop else schemas.RAW_COLUMNS
-    df = clean.drop_incomplete(raw.select(*schemas.RAW_COLUMNS), subset)
+    df = clean.drop_incomplete(raw.select(*schemas.RAW_COLUMNS, *keep), subset)
     df = df.withColumns({
         "month": calendar.month_name("created_date"),
         "year": calendar.year_of("created_date"),
@@ -68,7 +70,7 @@ def transform(raw: DataFrame, lookups: Lookups, options: StageOptions = StageOpt
         "case_duration_days",
         F.when(F.col("status_desc") == schemas.CLOSED_STATUS,
                calendar.day_diff("status_date", "created_date")).cast("long"))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STAGE_SCHEMA])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STAGE_SCHEMA], *keep)
 
 
 def with_created_month(stage: DataFrame) -> DataFrame:

@@ -154,9 +154,9 @@ def change_capture(raw: DataFrame, feed: DataFrame) -> DataFrame:
                     F.col("a_status_desc").alias("new_status"))
 
 
-def late_new_requests(records: DataFrame, raw: DataFrame, min_lag_days: int = 2) -> DataFrame:
-    """Requests absent from the raw load whose first feed appearance came over ``min_lag_days``
-    after creation. First appearance = least (fetched_at, page_id, record_index)."""
+def new_requests(records: DataFrame, raw: DataFrame) -> DataFrame:
+    """Requests absent from the raw load, with the days from creation to their first appearance in the
+    feed, the least (fetched_at, page_id, record_index)."""
     created = parse_timestamp("sr_created_date")
     cand = (records.filter(F.col("sr_number").isNotNull())
             .withColumn("created_date", created).filter(F.col("created_date").isNotNull()))
@@ -164,9 +164,14 @@ def late_new_requests(records: DataFrame, raw: DataFrame, min_lag_days: int = 2)
         F.min(F.struct("fetched_at", "page_id", "record_index", "created_date")).alias("f"))
     new = first.join(raw.select("request_id").distinct(), "request_id", "left_anti")
     lag = F.datediff(utc_date(F.col("f.fetched_at")), F.to_date("f.created_date"))
-    return (new.select("request_id", F.col("f.created_date").alias("created_date"),
-                       F.col("f.fetched_at").alias("first_fetched_at"), lag.cast("int").alias("lag_days"))
-            .filter(F.col("lag_days") > min_lag_days))
+    return new.select("request_id", F.col("f.created_date").alias("created_date"),
+                      F.col("f.fetched_at").alias("first_fetched_at"), lag.cast("int").alias("lag_days"))
+
+
+def late_new_requests(records: DataFrame, raw: DataFrame, min_lag_days: int = 2) -> DataFrame:
+    """Requests absent from the raw load whose first feed appearance came over ``min_lag_days``
+    after creation."""
+    return new_requests(records, raw).filter(F.col("lag_days") > min_lag_days)
 
 
 # Reference statements in DuckDB SQL over raw_requests and ``feed`` (feed versions with

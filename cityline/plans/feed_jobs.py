@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityline.operators import conform, versions
-from cityline.plans.context import checked_pages, field_specs
+from cityline.operators import conform, estimates, versions
+from cityline.operators.stage import transform
+from cityline.plans.context import checked_pages, field_specs, lookups
 from cityline.sources import feed, tables
 
 
@@ -82,3 +83,14 @@ def stale_feed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_capture_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.change_capture(tables.read_raw_requests(spark, tables_dir), feed_versions(spark, tables_dir))
+
+
+def open_share_by_type_and_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each type's requests still open after so many days; open requests count too."""
+    return estimates.open_share_by_age(transform(latest_request_versions(spark, tables_dir), lookups(spark, tables_dir)))
+
+
+def expected_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New requests per day, with what is still to arrive for the latest days."""
+    new = versions.new_requests(records(spark, tables_dir), tables.read_raw_requests(spark, tables_dir))
+    return estimates.expected_daily_volume(new, tables.read_api_pages(spark, tables_dir))
