@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cityline.operators import conform, places, versions
 from cityline.operators.stage import FIXED, StageOptions, transform
-from cityline.plans import pipeline
-from cityline.plans.context import field_specs, lookups
+from cityline.plans import pipeline, report_table
+from cityline.plans.context import checked_pages, field_specs, lookups
 from cityline.plans.warehouse import Warehouse
 from cityline.session import work_root
 from cityline.sources import feed, tables
@@ -173,3 +173,11 @@ def refresh_from_feed(spark: SparkSession, tables_dir: str, root: str | None = N
     wh = _warehouse(spark, root)
     return pipeline.refresh_from_feed(wh, tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir),
                                       lookups(spark, tables_dir))
+
+
+def report_changes_by_pull(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the stored report up to date; what each pull changed in it."""
+    pages = checked_pages(spark, tables_dir)
+    specs = _specs(spark, tables_dir)
+    return report_table.keep_report(_warehouse(spark, root), tables.read_raw_requests(spark, tables_dir), feed.feed_records(pages, specs, check=False),
+                                    specs, pages, lookups(spark, tables_dir))
