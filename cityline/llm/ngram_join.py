@@ -10,9 +10,10 @@ everywhere. Sets are joined in two steps:
   the path down to all sets below it. A subtree is left as soon as the runs that remain can't lift
   the overlap to the wanted similarity.
 
-Each set first meets the largest group it belongs to. Most near-copies are linked by that, and
-groups that already hang together as a whole are settled. All others are compared in full, in
-blocks of bounded size. Copies share one set, so they add nothing.
+Sets that hang together by their segments meet in one place, so that each is sent there once. Where
+they are too many for that, each set first meets the largest group it belongs to, which links most
+near-copies. Groups whose sets have all met, or already hang together, are settled. All others are
+compared in full, in blocks of bounded size. Copies share one set, so they add nothing.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from cityline.operators.geo import connected_components
 
 #: Word runs that the sets of one block hold together, about.
 BLOCK_RUNS = 500_000
+#: Runs of a path that are followed before sets are left behind.
+EDGE_RUNS = 32
 
 
 def run_set(text: bytes, words_per_run: int) -> np.ndarray:
@@ -91,37 +94,51 @@ def _common_front(a: np.ndarray, b: np.ndarray) -> int:
 def tree_links(sets: list[np.ndarray], part: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets, found along the prefix tree of ``sets``.
 
-    ``sets`` are in lexicographic order, so sets that share a path lie side by side. Sets of equal
-    ``part`` are known to hang together; links within a part are left out.
+    ``sets`` are in lexicographic order, so those below a node of the tree lie side by side. All sets
+    walk down the tree together: a node hands its overlap with each of them on to its subtrees, and
+    only those go along that can still be similar to something below. Sets of equal ``part`` are known
+    to hang together; links within a part are left out.
     """
     part, links = part.copy(), []
-    shared = [0] + [_common_front(a, b) for a, b in zip(sets, sets[1:], strict=False)] + [0]
-    overlap = np.zeros(max(map(len, sets)) + 1, np.int64)
-    for p, probe in enumerate(sets):
-        i = known = 0
-        while i < p:
-            below = 1 << 62
-            if part[i] != part[p]:
-                path = sets[i]
-                # The overlap down to ``known`` was found on the way to an earlier set.
-                place = np.searchsorted(probe, path[known:])
-                hit = probe[np.minimum(place, len(probe) - 1)] == path[known:]
-                overlap[known + 1:len(path) + 1] = overlap[known] + np.cumsum(hit)
-                left = len(probe) - place - hit
-                depth = np.arange(known + 1, len(path) + 1)
-                lost = (100 + percent) * (overlap[known + 1:len(path) + 1] + left) < percent * (depth + left + len(probe))
-                if lost.any():
-                    below = known + 1 + int(lost.argmax())
-                    known = below
-                else:
-                    known = len(path)
-                    if (100 + percent) * overlap[known] >= percent * (len(path) + len(probe)):
-                        links.append((i, p))
-                        part[part == part[i]] = part[p]
-            i += 1
-            while i < p and shared[i] >= below:
-                i += 1
-            known = min(known, shared[i])
+    shared = np.array([0] + [_common_front(a, b) for a, b in zip(sets, sets[1:], strict=False)])
+    lengths = np.fromiter(map(len, sets), np.int64, len(sets))
+    ends = np.cumsum(lengths)
+    runs = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int64)
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    # Where each run occurs, and each set's runs as one ascending list.
+    holders, n_holders = owner[np.argsort(runs, kind="stable")], np.bincount(runs)
+    first_holder = np.cumsum(n_holders) - n_holders
+    places = owner * len(n_holders) + runs
+    todo = [(0, len(sets), 0, np.arange(len(sets)), np.zeros(len(sets), np.int64))]
+    while todo:
+        low, high, depth, others, overlap = todo.pop()
+        # Each pair is looked at from its first set; what already hangs together needs no link.
+        going = others > low
+        if (part[low:high] == part[low]).all():
+            going &= part[others] != part[low]
+        others, overlap = others[going], overlap[going]
+        branch = int(shared[low + 1:high].min()) if high - low > 1 else int(lengths[low])
+        while depth < branch and len(others):
+            step = min(branch, depth + EDGE_RUNS)
+            path = runs[ends[low] - lengths[low] + depth:ends[low] - lengths[low] + step]
+            n = n_holders[path]
+            held = holders[np.repeat(first_holder[path] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            overlap = overlap + np.bincount(held, minlength=len(sets))[others]
+            depth = step
+            left = ends[others] - np.searchsorted(places, others * len(n_holders) + path[-1], side="right")
+            going = (100 + percent) * (overlap + left) >= percent * (depth + left + lengths[others])
+            others, overlap = others[going], overlap[going]
+        if not len(others):
+            continue
+        if lengths[low] == branch:
+            near = others[((100 + percent) * overlap >= percent * (branch + lengths[others])) & (part[others] != part[low])]
+            parts, one_each = np.unique(part[near], return_index=True)
+            links += [(low, int(p)) for p in near[one_each]]
+            part[np.isin(part, parts)] = part[low]
+            low += 1
+        if low < high:
+            cuts = [low, *(np.flatnonzero(shared[low + 1:high] == branch) + low + 1).tolist(), high]
+            todo += [(x, y, branch, others, overlap) for x, y in zip(cuts, cuts[1:], strict=False)]
     return links
 
 
@@ -170,13 +187,23 @@ def set_components(sets: DataFrame, texts: DataFrame, words_per_run: int, percen
         "segment", "size", F.ceil(F.col("runs") / BLOCK_RUNS).cast("int").alias("blocks"))
     found = stored(members.join(again, "segment").withColumn("block", F.pmod(F.xxhash64("segment", "key"), "blocks").cast("int")))
 
-    largest = found.groupBy("key", "text_key").agg(F.max(F.struct("size", "segment", "block")).alias("at"))
-    near = stored(_compared(largest.select("at.segment", F.col("at.block").alias("low"), F.col("at.block").alias("high"), "key",
+    # Sets that hang together by segments meet in one place if that isn't too large, else in their largest groups.
+    first = found.groupBy("segment").agg(F.min("key").alias("v"))
+    shares = stored(connected_components(found.join(first, "segment").select(F.col("key").alias("u"), "v").distinct()))
+    largest = found.groupBy("key", "text_key").agg(F.max("n").alias("n"), F.max(F.struct("size", "segment", "block")).alias("met")).join(
+        shares, F.col("key") == F.col("node"))
+    whole = largest.groupBy("label").agg(F.sum("n").alias("runs")).where(F.col("runs") <= BLOCK_RUNS).select("label", F.lit(True).alias("whole"))
+    together = F.struct(F.lit(0).cast("long").alias("size"), F.xxhash64("label").alias("segment"), F.lit(-1).alias("block"))
+    largest = stored(largest.join(whole, "label", "left").select("key", "text_key", F.when(F.col("whole"), together).otherwise(F.col("met")).alias("met")))
+    near = stored(_compared(largest.select("met.segment", F.col("met.block").alias("low"), F.col("met.block").alias("high"), "key",
                                            "text_key", F.col("key").alias("part")), texts, words_per_run, percent))
-    labels = stored(connected_components(near))
+    labels = connected_components(near)
 
-    parts = found.join(labels, found["key"] == labels["node"], "left").select(found["*"], F.coalesce("label", "key").alias("part"))
-    apart = parts.groupBy("segment").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("segment")
+    # A group is settled if its sets have all met in one place, or hang together.
+    parts = stored(found.join(largest.select("key", "met"), "key").join(labels, found["key"] == labels["node"], "left")
+                   .select(found["*"], "met", F.coalesce("label", found["key"]).alias("part")))
+    apart = (parts.groupBy("segment").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.min("met").alias("one"), F.max("met").alias("other"))
+             .where("least < most AND one < other").select("segment"))
     # Each pair of blocks is one cell.
     cells = (parts.join(apart, "segment").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("segment", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key", "text_key", "part"))
@@ -203,7 +230,7 @@ def linked_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(utf8(text))).alias("text_key"), coded(utf8(text)).alias("set"))
                   .select("doc_id", "text_key", "set.*"))
     filled = rows.where("n > 0")
-    sets = stored(filled.where(F.size("segments") > 0).dropDuplicates(["key"]).select("key", "text_key", "n", "segments"))
+    sets = filled.where(F.size("segments") > 0).dropDuplicates(["key"]).select("key", "text_key", "n", "segments")
     labels = set_components(sets, texts, words_per_run, percent)
     least = filled.groupBy("key").agg(F.min("doc_id").alias("least"))
     named = least.join(labels, least["key"] == labels["node"], "left").select("key", "least", F.coalesce("label", "key").alias("label"))
