@@ -8,9 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.operators import conform, places, versions
+from cityline.operators import clean, conform, places, progress, versions
 from cityline.operators.stage import FIXED, StageOptions, transform
-from cityline.plans import pipeline, report_table
+from cityline.plans import feed_jobs, pipeline, report_table
 from cityline.plans.context import checked_pages, field_specs, lookups
 from cityline.plans.warehouse import Warehouse
 from cityline.session import work_root
@@ -181,3 +181,10 @@ def report_changes_by_pull(spark: SparkSession, tables_dir: str, root: str | Non
     specs = _specs(spark, tables_dir)
     return report_table.keep_report(_warehouse(spark, root), tables.read_raw_requests(spark, tables_dir), feed.feed_records(pages, specs, check=False),
                                     specs, pages, lookups(spark, tables_dir))
+
+
+def expected_days_to_close_by_status(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """How long a request in each status will still take to close. The version history is stored once and read twice."""
+    history = clean.standardise_status(feed_jobs.request_version_history(spark, tables_dir), lookups(spark, tables_dir).status)
+    path = _warehouse(spark, root).write_dataset(history.select("request_id", "version_no", "status_desc", "valid_from", "valid_to"), "history")
+    return progress.expected_days_to_close(spark.read.parquet(path))
