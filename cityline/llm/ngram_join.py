@@ -167,7 +167,9 @@ def _compared(cells: DataFrame, texts: DataFrame, words_per_run: int, percent: i
                     yield pd.DataFrame({"u": keys[order][u], "v": keys[order][v]})
 
     cell = ["segment", "low", "high"]
-    once = texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # The keys alone are a small table, which Spark can send to the texts instead of moving these.
+    keys = stored(wanted.select("text_key").distinct())
+    once = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
     return (once.join(wanted, "text_key").select("key", "part", "text", "cells")
             .mapInPandas(spread, "segment long, low int, high int, key binary, part binary, runs binary")
             .repartition(*cell).sortWithinPartitions(*cell).mapInPandas(link, "u binary, v binary"))
@@ -178,14 +180,14 @@ def set_components(sets: DataFrame, texts: DataFrame, words_per_run: int, percen
 
     ``sets`` has one row a set: ``key``, ``text_key`` of a text that has it, ``n`` and ``segments``.
     """
-    members = sets.select("key", "text_key", "n", F.explode("segments").alias("segment"))
-    again = (members.groupBy("segment").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("runs"),
-                                            F.bit_xor(F.xxhash64("key")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "key")).alias("b"))
-             .where("size > 1"))
+    # Short rows, moved once: most segments are in one set only. Should two sets share a hash, both are compared.
+    members = sets.select(F.xxhash64("key").alias("set"), F.explode("segments").alias("segment")).repartition("segment")
+    again = members.groupBy("segment").agg(F.count(F.lit(1)).alias("size"), F.bit_xor("set").alias("a"), F.bit_xor(F.xxhash64("set")).alias("b"))
     # Segments shared by the same sets count once.
-    again = again.groupBy("a", "b", "size", "runs").agg(F.min("segment").alias("segment")).select(
-        "segment", "size", F.ceil(F.col("runs") / BLOCK_RUNS).cast("int").alias("blocks"))
-    found = stored(members.join(again, "segment").withColumn("block", F.pmod(F.xxhash64("segment", "key"), "blocks").cast("int")))
+    again = again.where("size > 1").groupBy("a", "b", "size").agg(F.min("segment").alias("segment")).select("segment", "size")
+    found = stored(members.join(again, "segment").join(sets.select("key", "text_key", "n", F.xxhash64("key").alias("set")), "set").drop("set"))
+    blocks = found.groupBy("segment").agg(F.ceil(F.sum("n") / BLOCK_RUNS).cast("int").alias("blocks"))
+    found = stored(found.join(blocks, "segment").withColumn("block", F.pmod(F.xxhash64("segment", "key"), "blocks").cast("int")))
 
     # Sets that hang together by segments meet in one place if that isn't too large, else in their largest groups.
     first = found.groupBy("segment").agg(F.min("key").alias("v"))
