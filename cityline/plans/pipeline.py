@@ -81,6 +81,16 @@ def channel_month(main: DataFrame, month: dt.date, channel: str) -> DataFrame:
     return main.filter((F.col(schemas.PARTITION_COLUMN) == F.lit(month)) & (F.col("method_received") == F.lit(channel)))
 
 
+def map_box(main: DataFrame, south: float, north: float, west: float, east: float) -> DataFrame:
+    """Rows with ``south <= location_lat < north`` and ``west <= location_long < east``.
+
+    In a main table laid out by place, files and row groups outside the box are skipped by their
+    coordinate ranges. Boxes that share an edge share no row.
+    """
+    lat, long = F.col("location_lat"), F.col("location_long")
+    return main.filter((lat >= south) & (lat < north) & (long >= west) & (long < east))
+
+
 # -- ingest ------------------------------------------------------------------------------------
 def ingest(wh: Warehouse, pages: DataFrame, specs: list[feed.FieldSpec], strict: bool = False,
            quarantine: bool = False, min_keys: int = conform.MIN_RECORD_KEYS) -> IngestResult:
@@ -232,6 +242,8 @@ MONTH_RANGE_READ_SQL = (MAIN_ROWS_SQL + " WHERE created_date >= TIMESTAMP '2021-
                         " AND created_date < TIMESTAMP '2021-06-01 00:00:00'")
 CHANNEL_MONTH_READ_SQL = (MAIN_ROWS_SQL + " WHERE CAST(date_trunc('month', created_date) AS DATE) = DATE '2022-07-01'"
                           " AND method_received = 'phone'")
+MAP_BOX_READ_SQL = (MAIN_ROWS_SQL + " WHERE location_lat >= 35.15 AND location_lat < 35.25"
+                    " AND location_long >= -101.90 AND location_long < -101.80")
 
 # Reference statement in DuckDB SQL: the main table after a merge of the feed into the current
 # requests (``feed_cte_sql`` provides ``feed``), i.e. the stage rows of the merged requests.

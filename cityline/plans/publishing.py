@@ -8,16 +8,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.operators import clean, conform, places, progress, versions
+from cityline.operators import clean, column_rules as rules_between, conform, places, progress, versions
 from cityline.operators.stage import FIXED, StageOptions, transform
 from cityline.plans import feed_jobs, pipeline, report_table
-from cityline.plans.context import checked_pages, field_specs, lookups
+from cityline.plans.context import checked_pages, field_specs, lookups, stage_rows
 from cityline.plans.warehouse import Warehouse
 from cityline.session import work_root
 from cityline.sources import feed, tables
 
 DEFAULT_RANGE = (dt.datetime(2021, 3, 15), dt.datetime(2021, 6, 1))
 DEFAULT_AS_OF = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
+DEFAULT_BOX = (35.15, 35.25, -101.90, -101.80)
 DEFAULT_MONTH, DEFAULT_CHANNEL = dt.date(2022, 7, 1), "phone"
 
 
@@ -77,6 +78,25 @@ def channel_month_read(spark: SparkSession, tables_dir: str, month: dt.date = DE
     return pipeline.channel_month(_published(spark, tables_dir, root), month, channel)
 
 
+def map_box_read(spark: SparkSession, tables_dir: str, south: float = DEFAULT_BOX[0], north: float = DEFAULT_BOX[1],
+                 west: float = DEFAULT_BOX[2], east: float = DEFAULT_BOX[3], root: str | None = None) -> DataFrame:
+    """The requests inside a map box, from a main table that is laid out by place if it is published here."""
+    wh = Warehouse(spark, root or work_root(spark), by_place=True)
+    if not wh.has_main_table():
+        pipeline.refresh_weekly(wh, tables.read_raw_requests(spark, tables_dir), lookups(spark, tables_dir))
+    return pipeline.map_box(wh.main_table(), south, north, west, east)
+
+
+def column_rules(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Which columns of the stage rows determine another; the rows that break a rule go to the table ``rule_exceptions``."""
+    wh, stage = _warehouse(spark, root), stage_rows(spark, tables_dir)
+    counts = spark.read.parquet(wh.write_dataset(rules_between.value_counts(stage), "value_counts"))
+    rules = rules_between.find_rules(counts)
+    broken = rules_between.exceptions(stage, counts, rules)
+    wh.point_table(wh.stage_db, "rule_exceptions", wh.write_dataset(broken, "rule_exceptions"), broken.schema)
+    return rules_between.rules_table(counts, rules)
+
+
 def ingest_feed_pages(spark: SparkSession, tables_dir: str, strict: bool = False, root: str | None = None) -> DataFrame:
     wh = _warehouse(spark, root)
     pipeline.ingest(wh, tables.read_api_pages(spark, tables_dir), _specs(spark, tables_dir), strict=strict)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityline import schemas
+from cityline.functions.map_order import map_key
 
 STAGE_DB = "requests_stage"
 MAIN_DB = "requests_main"
@@ -46,6 +47,7 @@ class Warehouse:
     """The pipeline's storage: a root folder plus catalog namespaces.
 
     Namespaces are named after the root unless given, so two roots in one catalog don't meet.
+    ``by_place`` lays out each month of the main table by place on the map instead of by channel.
     """
 
     spark: SparkSession
@@ -53,6 +55,7 @@ class Warehouse:
     stage_db: str = ""
     main_db: str = ""
     raw_db: str = ""
+    by_place: bool = False
 
     def __post_init__(self) -> None:
         mark = hashlib.md5(self.root.rstrip("/").encode()).hexdigest()[:12]
@@ -110,17 +113,17 @@ class Warehouse:
         return self.spark.table(f"{self.stage_db}.{STAGE_TABLE}")
 
     # -- main -------------------------------------------------------------------------------
-    @staticmethod
-    def clustered(rows: DataFrame) -> DataFrame:
-        """Lay rows out by month and, within a month, by channel.
-
-        Range partitioning on (month, channel, request id) samples the keys, so a very large
-        month - or one channel of it - is split over several tasks instead of landing in one;
-        each task writes files sorted by channel, which keeps per-file channel ranges narrow for
-        Parquet min/max skipping.
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out by month and, within a month, by channel or by place.
+
+        Range partitioning on (month, channel or place, request id) samples the keys, so a very large
+        month - or one channel or point of it - is split over several tasks instead of landing in one;
+        each task writes sorted files, which keeps the ranges of channels or coordinates in each
+        file narrow for Parquet min/max skipping.
         """
-        return (rows.repartitionByRange(schemas.PARTITION_COLUMN, "method_received", "request_id")
-                .sortWithinPartitions(schemas.PARTITION_COLUMN, "method_received"))
+        within = map_key() if self.by_place else F.col("method_received")
+        return (rows.repartitionByRange(schemas.PARTITION_COLUMN, within, "request_id")
+                .sortWithinPartitions(schemas.PARTITION_COLUMN, within))
 
     def write_main_version(self, rows: DataFrame, max_records_per_file: int | None = 1_000_000) -> str:
         path = self.new_version("main")
