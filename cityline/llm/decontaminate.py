@@ -9,7 +9,7 @@ that no item can score enough. An item counts as leaked if the passage also hold
 five-word runs of its question and of its answer.
 
 The items are a stated query set that does not grow with the corpus. They are indexed in groups
-of bounded size, each sent to the executors and held against all documents in turn.
+of bounded size; a pass over the documents holds up to ``PASS_GROUPS`` of them against each text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,10 @@ from cityline.llm.common import free_name, read_table, utf8
 
 #: Items of one index, and of one of its blocks.
 GROUP_ITEMS, BLOCK_ITEMS = 1024, 16
+#: Indexes that one pass over the documents uses, at some 10 MB each in a worker.
+PASS_GROUPS = 16
+#: Stretches of a text whose scores are held at a time.
+STRETCHES = 512
 #: Items up to this many words share an index; beyond, an index holds lengths within a factor of two.
 SHORT_ITEM = 64
 #: Terms in at most this share of an index's items count as rare.
@@ -121,6 +125,22 @@ class ItemIndex:
             cursors = [c for c in cursors if c[0] >= 0]
         return found
 
+    def passages(self, rows: np.ndarray, rare: np.ndarray) -> Iterator[int]:
+        """Where the passages start whose terms may suffice for an item.
+
+        ``rare`` holds the places of rare terms in order. Their scores are summed by stretch of ``reach``
+        words, some stretches at a time; a passage is two stretches.
+        """
+        n, last = len(self.ids), max(1, len(rows) // self.reach)
+        for first in range(0, last, STRETCHES):
+            upto = min(first + STRETCHES, last)
+            own = rare[slice(*np.searchsorted(rare, [first * self.reach, (upto + 1) * self.reach]))]
+            offset, length = self.offsets[rows[own]], self.lengths[rows[own]]
+            at = np.repeat(offset - np.cumsum(length) + length, length) + np.arange(length.sum())
+            sums = np.bincount(np.repeat(own // self.reach - first, length) * n + self.rare_items[at], self.rare_impacts[at], (upto - first + 1) * n).reshape(-1, n)
+            bounds = (sums[:-1] + sums[1:] + self.common).max(axis=1)
+            yield from ((first + np.flatnonzero(bounds >= MIN_SCORE - 1e-6)) * self.reach).tolist()
+
     def leaked(self, words: list[bytes]) -> list[tuple[int | None, float]]:
         """Items found in a document and their overlap. Any ``reach`` words lie within one passage.
 
@@ -131,16 +151,8 @@ class ItemIndex:
         # Without a rare term, only an item whose common terms suffice can be there.
         if not (rows >= 0).any() or not len(rare) and self.common.max() < MIN_SCORE - 1e-6:
             return []
-        # Scores of the rare terms by stretch of ``reach`` words; a passage is two stretches.
-        first, length = self.offsets[rows[rare]], self.lengths[rows[rare]]
-        at = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
-        stretches, n = len(words) // self.reach + 1, len(self.ids)
-        sums = np.bincount(np.repeat(rare // self.reach, length) * n + self.rare_items[at], self.rare_impacts[at], (stretches + 1) * n)
-        sums = sums.reshape(-1, n)
-        starts = np.arange(max(1, stretches - 1)) * self.reach
-        bounds = (sums[:-1] + sums[1:] + self.common)[:len(starts)].max(axis=1)
         found: dict[tuple[bool, int], float] = {}
-        for start in starts[bounds >= MIN_SCORE - 1e-6].tolist():
+        for start in self.passages(rows, rare):
             own = np.unique(rows[start:start + 2 * self.reach])
             held = None
             for at in self.above(own[own >= 0].tolist(), MIN_SCORE):
@@ -169,14 +181,25 @@ def item_groups(items: DataFrame, item_id: str = "item_id", text: str = "text")
         yield ItemIndex(group)
 
 
-def leaked_items(text: str, index: ItemIndex, spark: SparkSession) -> Column:
-    """A column with the items of one index that each text holds."""
-    shared = spark.sparkContext.broadcast(index)
+def index_passes(items: DataFrame) -> Iterator[list[ItemIndex]]:
+    """The indexes over all items, in lists for one pass over the documents each."""
+    groups = item_groups(items)
+    while held := list(islice(groups, PASS_GROUPS)):
+        yield held
+
+
+def leaked_items(text: str, indexes: list[ItemIndex], spark: SparkSession) -> Column:
+    """A column with the items of some indexes that each text holds."""
+    shared = spark.sparkContext.broadcast(indexes)
+
+    def hits(text: bytes) -> list[dict]:
+        words = terms(text)
+        return [{"item_id": i, "overlap": x} for index in shared.value for i, x in index.leaked(words)]
 
     @F.pandas_udf("array<struct<item_id: long, overlap: double>>")
     def column(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([[{"item_id": i, "overlap": x} for i, x in shared.value.leaked(terms(t))] for t in batch], dtype=object)
+            yield pd.Series([hits(t) for t in batch], dtype=object)
 
     return column(utf8(text))
 
@@ -188,8 +211,8 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
     id are reported with a null ``item_id``. Null and empty texts hold nothing. Repeated rows are reported as often as they come. Without items the
     result is empty.
     """
-    found = [docs.select(F.col(doc_id).alias("doc_id"), F.explode(leaked_items(text, index, docs.sparkSession)).alias("hit"))
-             .select("doc_id", "hit.item_id", "hit.overlap") for index in item_groups(items)]
+    found = [docs.select(F.col(doc_id).alias("doc_id"), F.explode(leaked_items(text, indexes, docs.sparkSession)).alias("hit"))
+             .select("doc_id", "hit.item_id", "hit.overlap") for indexes in index_passes(items)]
     if not found:
         return docs.select(F.col(doc_id).alias("doc_id"), F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("overlap")).limit(0)
     result = found[0]
@@ -201,9 +224,9 @@ def leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no test item; all columns stay as they are."""
     columns = docs.columns
-    for index in item_groups(items):
+    for indexes in index_passes(items):
         hits = free_name(docs, "leaked_items")
-        docs = docs.withColumn(hits, leaked_items(text, index, docs.sparkSession)).where(F.size(hits) == 0).select(*columns)
+        docs = docs.withColumn(hits, leaked_items(text, indexes, docs.sparkSession)).where(F.size(hits) == 0).select(*columns)
     return docs
 
 

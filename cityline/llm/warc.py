@@ -15,9 +15,11 @@ import gzip
 import hashlib
 import json
 import os
+import time
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import count
 from typing import BinaryIO
 
 import pandas as pd
@@ -26,13 +28,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityline.llm.common import read_table, utf8
+from cityline.llm.common import read_table, stored, utf8
 from cityline.session import work_root
 
 #: Shorter payloads are stored each time, even if equal to another.
 REVISIT_BYTES = 1000
-#: Entries of the revisit table up to which it is sent to every executor (about 100 bytes each).
-BROADCAST_ROWS = 50_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEVEL = 3
 
@@ -51,12 +51,15 @@ def _write_whole(folder: str, name: str, write: Callable[[BinaryIO], None]) -> N
     store.move(passing, f"{root}/{name}")
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One response record, or a revisit record that holds only the HTTP header."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str, place: str) -> bytes:
+    """One response record, or a revisit record that holds only the HTTP header.
+
+    ``date`` is the time of archiving. ``place`` names a record without a page id; no two share it.
+    """
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
-    name = lambda x: f"<urn:page:{'' if x is None else x}>"
-    head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", name(page_id)),
+    name = lambda x: f"<urn:page:{f'none:{place}' if x is None else x}>"
+    head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", name(page_id)), ("WARC-Date", date),
             ("WARC-Target-URI", json.dumps(url)[1:-1] if url is not None else None), ("WARC-Payload-Digest", f"sha1:{digest}"),
             ("WARC-Refers-To", name(refers_to) if refers_to is not None else None),
             ("WARC-Profile", REVISIT_PROFILE if refers_to is not None else None),
@@ -106,25 +109,27 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     """Add ``digest`` and ``refers_to``: for equal payloads of some length, the largest page_id is the original."""
     hashed = pages.withColumn("digest", F.sha1("payload")).withColumn("long", F.octet_length("payload") >= REVISIT_BYTES)
     repeated = (hashed.where("long").groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select(F.col("digest").alias("d"), "original").checkpoint())
-    if repeated.count() <= BROADCAST_ROWS:
-        repeated = F.broadcast(repeated)
-    return (hashed.join(repeated, F.col("long") & (F.col("digest") == F.col("d")), "left")
+                .where("n > 1").select(F.col("digest").alias("d"), "original"))
+    # Stored, so that Spark knows its size and chooses the join by it.
+    return (hashed.join(stored(repeated), F.col("long") & (F.col("digest") == F.col("d")), "left")
             .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")))
             .select("page_id", "url", "payload", "digest", "refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (page_id, url, payload, digest, refers_to) as whole-file gzip archives, one a task; their names."""
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        name = f"crawl-{TaskContext.get().partitionId():06d}.warc.gz"
+        part = TaskContext.get().partitionId()
+        name, numbers = f"crawl-{part:06d}.warc.gz", count()
 
         def stream(out: BinaryIO) -> None:
             packer = zlib.compressobj(1, wbits=31)
             for batch in batches:
                 for row in batch.itertuples(index=False):
                     ids = [None if pd.isna(x) else int(x) for x in (row.page_id, row.refers_to)]
-                    out.write(packer.compress(record(ids[0], row.url, row.payload, row.digest, ids[1])))
+                    out.write(packer.compress(record(ids[0], row.url, row.payload, row.digest, ids[1], date, f"{part}:{next(numbers)}")))
             out.write(packer.flush())
 
         _write_whole(folder, name, stream)
@@ -152,7 +157,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = _open(folder)
-        number = lambda x: int(x[10:-1]) if x and x[10:-1] else None
+        number = lambda x: int(x[10:-1]) if x and not x.startswith("<urn:page:none:") else None
         for batch in batches:
             for name in batch["archive"]:
                 with store.open_input_stream(f"{root}/{name}.idx", compression=None) as index:

@@ -1,6 +1,10 @@
 """Token counts, quality rules, toxicity, benchmark leaks, page text, archives and the source mix."""
 
+import gzip
+import hashlib
 import os
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cityline.llm import decontaminate, mixing, quality_rules, token_counts, toxicity, warc
 from cityline.llm.common import read_table
-from tests.llm.helpers import documents
+from tests.llm.helpers import documents, sentence
 
 
 def test_longest_match_equals_greedy_search():
@@ -37,6 +41,29 @@ def test_quality_statistics():
     assert quality_rules.statistics(b"") == (0,) * 9
 
 
+def test_quality_statistics_equal_brute_force(spark):
+    docs = documents(spark)
+    found = quality_rules.judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
+
+    def counts(text):
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        runs = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        often = Counter(runs)
+        repeated = {i + k for i, r in enumerate(runs) if often[r] > 1 for k in range(5)}
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed
+
+    assert Counter((r.doc_id, *counts(r.text or "")) for r in docs.collect()) == Counter((r.doc_id, *r[1:7]) for r in found)
+
+
+@pytest.mark.parametrize("most", [1, 40, 5000])
+def test_the_least_hashes_are_taken(spark, most):
+    rows = spark.range(3000).select((F.col("id") % 2000).alias("doc_id"), *[F.col("id").alias(c) for c in quality_rules.STATISTICS], F.lit(1).alias("good"))
+    expected = sorted(r[0] for r in rows.select(F.xxhash64("doc_id")).collect())[:most]
+    assert sorted(r[0] for r in quality_rules.least_hashes(rows, most).select(F.xxhash64("doc_id")).collect()) == expected
+    assert quality_rules.least_hashes(rows.limit(0), most).count() == 0
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, tiny, sf001):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     judged = quality_rules.judge_quality(docs, labels).join(labels, "doc_id").where("NOT base_failed")
@@ -99,6 +126,21 @@ def test_items_without_an_id_are_found(spark):
     assert [r.doc_id for r in decontaminate.without_leaks(docs, items).collect()] == [2]
 
 
+def test_groups_and_blocks_do_not_change_what_is_found(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [f"{sentence(rng, 9)}? {sentence(rng, 6)}." for _ in range(40)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    held = {i: rng.sample(range(40), i % 4) for i in range(30)}
+    docs = spark.createDataFrame([(i, " ".join(f"{sentence(rng, 150)} {texts[k]}" for k in own)) for i, own in held.items()], "doc_id long, text string")
+    for group, groups, stretches in ((1024, 16, 512), (7, 2, 3), (7, 16, 1)):
+        monkeypatch.setattr(decontaminate, "GROUP_ITEMS", group)
+        monkeypatch.setattr(decontaminate, "PASS_GROUPS", groups)
+        monkeypatch.setattr(decontaminate, "STRETCHES", stretches)
+        assert sorted((r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()) == sorted((i, k) for i, own in held.items() for k in own)
+        assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == {i for i, own in held.items() if not own}
+    assert decontaminate.leaks(docs.limit(0), items).count() == 0
+
+
 def test_wand_finds_what_full_scoring_finds():
     words = [f"w{i}" for i in range(60)]
     index = decontaminate.ItemIndex([(i, " ".join(words[(i * k) % 60] for k in range(1, 12)).encode()) for i in range(1, 50)])
@@ -123,6 +165,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert len([f for f in os.listdir(tmp_path) if f.endswith(".idx")]) >= 1
 
 
+def test_archived_records_are_whole(spark, tmp_path):
+    rows = [(i, f"u{i}", "x" * (900 + i % 5 * 100)) for i in range(40)] + [(None, None, None), (None, "n", "y"), (-3, "m", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    read = warc.archive_pages(pages, str(tmp_path)).collect()
+    assert Counter((r.page_id, r.payload_digest) for r in read) == Counter((i, hashlib.sha1((t or "").encode()).hexdigest()) for i, _, t in rows)
+    heads = []
+    for name in (f for f in os.listdir(tmp_path) if f.startswith("seekable-") and f.endswith(".gz")):
+        with gzip.open(tmp_path / name) as archive:
+            heads += [warc.parse(raw)[0] for raw in warc.records(archive)]
+    assert len({h["WARC-Record-ID"] for h in heads}) == len(rows)
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", h["WARC-Date"]) for h in heads)
+    assert warc.archive_pages(pages.limit(0), str(tmp_path / "none")).count() == 0
+
+
 @pytest.mark.parametrize("priority", [None, "wish"])
 def test_source_mix(spark, priority):
     rows = [(i, "w " * (1 + i % 9), f"s{i % 10 // 4}", float(1 + i % 3)) for i in range(3000)] + [(None, None, None, None), (1, "", "s9", 1.0)]
