@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cityline.session import import_package_on_workers
 
-PLACE = ["location_lat", "location_long"]
+#: A place is a map cell of this many to a degree, some 100 m wide: requests about one spot rarely share exact coordinates.
+CELLS_PER_DEGREE = 1000
+PLACE = ["cell_lat", "cell_long"]
 
 
 def sequences_at(days: np.ndarray, types: np.ndarray, within: int, longest: int) -> list[list[str]]:
@@ -38,12 +40,12 @@ def sequences_at(days: np.ndarray, types: np.ndarray, within: int, longest: int)
 
 
 def follow_up_sequences(stage: DataFrame, within: int = 90, longest: int = 3, least_places: int = 3) -> DataFrame:
-    """(sequence, steps, places, prefix_places, follow_share): what tends to follow what at the same point.
+    """(sequence, steps, places, prefix_places, follow_share): what tends to follow what at the same place.
 
-    ``places`` counts the points where the sequence occurs, ``prefix_places`` those where it occurs without
-    its last request; ``follow_share`` is their ratio. Sequences at fewer than ``least_places`` points are
-    left out. Points at 0, 0 are not geocoded and don't count. Requests of one type, day and point
-    count once, so the busiest point hands a task no more than its types times the days of the calendar.
+    ``places`` counts the map cells where the sequence occurs, ``prefix_places`` those where it occurs without
+    its last request; ``follow_share`` is their ratio. Sequences at fewer than ``least_places`` places are
+    left out. Requests at 0, 0 are not geocoded and don't count. Requests of one type, day and place
+    count once, so the busiest place hands a task no more than its types times the days of the calendar.
     """
     import_package_on_workers(stage.sparkSession)
 
@@ -53,7 +55,8 @@ def follow_up_sequences(stage: DataFrame, within: int = 90, longest: int = 3, le
             yield pd.Series([sequences_at(d, t, within, longest) for d, t in zip(days, types, strict=True)], dtype=object)
 
     events = (stage.where("NOT (location_lat = 0 AND location_long = 0)")
-              .select(*PLACE, F.unix_date(F.to_date("created_date")).alias("day"), F.col("type_desc").alias("type")).distinct())
+              .select(*[F.floor(F.col(c) * CELLS_PER_DEGREE).alias(p) for c, p in zip(("location_lat", "location_long"), PLACE, strict=True)],
+                      F.unix_date(F.to_date("created_date")).alias("day"), F.col("type_desc").alias("type")).distinct())
     at_place = events.groupBy(*PLACE).agg(F.collect_list(F.struct("day", "type")).alias("e"), F.min("day").alias("first"), F.max("day").alias("last"))
     longer = at_place.where("last > first").select(F.explode(sequences("e.day", "e.type")).alias("types"))
     single = events.select(*PLACE, "type").distinct().select(F.array("type").alias("types"))

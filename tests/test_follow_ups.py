@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import product
+from math import floor
 
 import pytest
 
@@ -13,7 +14,7 @@ def brute_force(rows, within, longest, least):
     places = defaultdict(set)
     for r in rows:
         if (r.location_lat, r.location_long) != (0, 0):
-            places[r.location_lat, r.location_long].add((r.created_date.date().toordinal(), r.type_desc))
+            places[floor(r.location_lat * 1000), floor(r.location_long * 1000)].add((r.created_date.date().toordinal(), r.type_desc))
     count = Counter()
     for events in places.values():
         paths = {((t,), d, d) for d, t in events}
