@@ -15,11 +15,16 @@ def _geocoded(stage: DataFrame) -> DataFrame:
     return stage.filter(~((F.col("location_lat") == 0.0) & (F.col("location_long") == 0.0)))
 
 
+def map_cells(stage: DataFrame, *columns: F.Column | str, cells_per_degree: int = 100) -> DataFrame:
+    """Each geocoded row's map cell (0.01 degree by default) and the given columns."""
+    return _geocoded(stage).select(
+        F.floor(F.col("location_lat") * cells_per_degree).cast("long").alias("cell_lat"),
+        F.floor(F.col("location_long") * cells_per_degree).cast("long").alias("cell_long"), *columns)
+
+
 def geo_grid_density(stage: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Rows per map cell (0.01 degree by default) and the cell's most common type."""
-    cells = _geocoded(stage).select(
-        F.floor(F.col("location_lat") * cells_per_degree).cast("long").alias("cell_lat"),
-        F.floor(F.col("location_long") * cells_per_degree).cast("long").alias("cell_long"), "type_desc")
+    cells = map_cells(stage, "type_desc", cells_per_degree=cells_per_degree)
     by_type = cells.groupBy("cell_lat", "cell_long", "type_desc").agg(F.count(F.lit(1)).alias("n"))
     cell = Window.partitionBy("cell_lat", "cell_long")
     ranked = (by_type.withColumn("requests", F.sum("n").over(cell))
