@@ -14,17 +14,24 @@ from cityline.operators.geo import map_cells
 
 HISTORY_DAYS, MOST_DAYS, MOST_RADIUS = 365, 28, 4
 #: Shuffles drawn for a p-value, and how many of them one group of work draws.
-SHUFFLES, BLOCK = 1000, 50
+SHUFFLES, BLOCK = 1000, 125
 
 FOUND = {"cell_lat": "long", "cell_long": "long", "radius": "int", "days": "int", "requests": "long", "expected": "double", "score": "double"}
 
 
 def neighbour_rings(cells: np.ndarray) -> list[np.ndarray]:
-    """For each radius, the positions of the cells exactly that far from each cell; ``len(cells)`` where there is none."""
-    at = {(int(a), int(b)): i for i, (a, b) in enumerate(cells)}
-    reach = range(-MOST_RADIUS, MOST_RADIUS + 1)
-    return [np.array([[at.get((int(a) + y, int(b) + x), len(cells)) for a, b in cells]
-                      for y in reach for x in reach if max(abs(y), abs(x)) == radius]) for radius in range(MOST_RADIUS + 1)]
+    """For each radius, the positions of the cells exactly that far from each cell; ``len(cells)`` where there is none.
+
+    ``cells`` are in order of latitude, then longitude.
+    """
+    width = int(np.ptp(cells[:, 1])) + 2 * MOST_RADIUS + 1
+    keys = (cells - cells.min(axis=0)) @ np.array([width, 1])
+    reach, rings = range(-MOST_RADIUS, MOST_RADIUS + 1), []
+    for radius in range(MOST_RADIUS + 1):
+        wanted = np.array([keys + y * width + x for y in reach for x in reach if max(abs(y), abs(x)) == radius])
+        at = np.searchsorted(keys, wanted)
+        rings.append(np.where(np.append(keys, -width * width)[at] == wanted, at, len(cells)))
+    return rings
 
 
 def area_sums(values: np.ndarray, rings: list[np.ndarray]) -> np.ndarray:
@@ -45,6 +52,16 @@ def burst_scores(counts: np.ndarray, expected: np.ndarray, total: int) -> np.nda
         return np.where(counts > expected, counts * np.log(counts / expected) + outside, 0.0)
 
 
+def least_counts(score: float, expected: np.ndarray, total: int) -> np.ndarray:
+    """The fewest requests that reach ``score`` in each area and period; scores rise with the count."""
+    low, high = np.zeros(expected.shape, np.int64), np.full(expected.shape, total + 1)
+    while (low < high).any():
+        middle = (low + high) // 2
+        enough = (middle > total) | (burst_scores(np.minimum(middle, total), expected, total) >= score)
+        low, high = np.where(enough, low, middle + 1), np.where(enough, middle, high)
+    return low
+
+
 def shuffled_days(rng: np.random.Generator, rows: np.ndarray, per_day: np.ndarray) -> np.ndarray:
     """Requests per cell and day after the creation days are shuffled among all requests."""
     left, out = rows.copy(), np.zeros((len(rows), len(per_day)), np.int64)
@@ -75,24 +92,27 @@ def request_bursts(stage: DataFrame, as_of: dt.date = dt.date(2024, 1, 1), dim:
         frame = frame.sort_values(["cell_lat", "cell_long"])
         places, rows, recent = frame[["cell_lat", "cell_long"]].to_numpy(), frame["rows"].to_numpy(), np.stack(frame["recent"])
         total, per_day, rings = int(rows.sum()), recent.sum(axis=0), neighbour_rings(places)
-        expected = area_sums(rows, rings)[:, None, :] * per_day.cumsum()[None, :, None] / total
+        expected = area_sums(rows, rings)[:, None, :] * per_day.cumsum()[:, None] / total
 
-        def scores(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def counted(days: np.ndarray) -> np.ndarray:
             # Ordered by radius, days and place, so that the first of the highest scores wins.
-            counts = area_sums(days.cumsum(axis=1), rings).transpose(0, 2, 1)
-            return counts, burst_scores(counts, expected, total)
+            return area_sums(days.cumsum(axis=1), rings).transpose(0, 2, 1)
 
-        counts, found = scores(recent)
+        counts = counted(recent)
+        found = burst_scores(counts, expected, total)
         best = np.unravel_index(found.argmax(), found.shape)
         if not found[best] > 0:
             return pd.DataFrame(columns=["category", *FOUND, "reached"])
         rng = np.random.default_rng([zlib.crc32(str(key[0]).encode()), key[1]])
-        reached = sum(bool(scores(shuffled_days(rng, rows, per_day))[1].max() >= found[best] - 1e-9) for _ in range(BLOCK))
+        enough = least_counts(found[best] - 1e-9, expected, total)
+        reached = sum(bool((counted(shuffled_days(rng, rows, per_day)) >= enough).any()) for _ in range(BLOCK))
         radius, days, place = map(int, best)
         return pd.DataFrame([(key[0], *places[place], radius, days + 1, counts[best], expected[best], found[best], reached)],
                             columns=["category", *FOUND, "reached"])
 
-    blocks = cells.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(SHUFFLES // BLOCK))))
+    # The rows are few but their work is long, so the number of tasks must not follow the size of the rows.
+    tasks = 4 * stage.sparkSession.sparkContext.defaultParallelism
+    blocks = cells.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(SHUFFLES // BLOCK)))).repartition(tasks, "category", "block")
     found = blocks.groupBy("category", "block").applyInPandas(
         search, ", ".join(["category string", *[f"{c} {kind}" for c, kind in FOUND.items()], "reached long"]))
     return (found.groupBy("category", *FOUND).agg(F.sum("reached").alias("reached"))
