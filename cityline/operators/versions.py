@@ -7,7 +7,7 @@ holding a large share of all rows never has them all sorted in one task, as in a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityline import schemas
@@ -25,11 +25,15 @@ def feed_versions(records: DataFrame, specs: list[FieldSpec]) -> DataFrame:
             .select("fetched_at", "page_id", "record_index", *raw_columns(specs)))
 
 
+def _raw_version() -> Column:
+    """A raw row as a struct whose greatest value is a request's latest version."""
+    return F.struct("updated_date", "status_date", *[c for c in PAYLOAD if c not in ("updated_date", "status_date")])
+
+
 def latest_request_versions(raw: DataFrame) -> DataFrame:
     """One row per request id: the version with the greatest ``updated_date`` (NULL lowest),
     ties to the greatest ``status_date``; plus the number of raw rows of the id."""
-    best = F.max(F.struct("updated_date", "status_date", *[c for c in PAYLOAD if c not in ("updated_date", "status_date")]))
-    agg = raw.groupBy("request_id").agg(best.alias("v"), F.count(F.lit(1)).alias("versions"))
+    agg = raw.groupBy("request_id").agg(F.max(_raw_version()).alias("v"), F.count(F.lit(1)).alias("versions"))
     return agg.select("request_id", *[F.col(f"v.{c}").alias(c) for c in PAYLOAD], "versions")
 
 
@@ -40,17 +44,25 @@ def with_origin(rows: DataFrame) -> DataFrame:
                                                for f in origin])
 
 
+def _both_sides(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """Current rows and feed versions in one table; ``src`` is 1 for what a feed record brought."""
+    rows = with_origin(current).withColumn("src", F.col("page_id").isNotNull().cast("int"))
+    return rows.unionByName(feed.select(*schemas.RAW_COLUMNS, F.lit(1).alias("src"), "fetched_at", "page_id", "record_index"))
+
+
+def _winner() -> Column:
+    """The version of a request that a merge keeps, as an aggregate over both sides."""
+    rest = [c for c in PAYLOAD if c not in ("updated_date", "status_date")]
+    return F.max(F.struct("updated_date", "src", "fetched_at", "page_id", "record_index", "status_date", *rest))
+
+
 def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge feed versions into the current rows: per request id the greatest ``updated_date``
     wins (NULL lowest); ties go to a feed version over a raw row, then the later fetch, page and
     record; ties among raw rows to the greatest ``status_date``. Rows merged earlier keep their
     origin, so applying the same pages again, in any order, changes nothing, and an older update
     never replaces a newer one."""
-    raw_side = with_origin(current).withColumn("src", F.col("page_id").isNotNull().cast("int"))
-    feed_side = feed.select(*schemas.RAW_COLUMNS, F.lit(1).alias("src"), "fetched_at", "page_id", "record_index")
-    rest = [c for c in PAYLOAD if c not in ("updated_date", "status_date")]
-    best = F.max(F.struct("updated_date", "src", "fetched_at", "page_id", "record_index", "status_date", *rest))
-    agg = raw_side.unionByName(feed_side).groupBy("request_id").agg(best.alias("v"))
+    agg = _both_sides(current, feed).groupBy("request_id").agg(_winner().alias("v"))
     return agg.select("request_id", *[F.col(f"v.{c}").alias(c) for c in PAYLOAD],
                       F.when(F.col("v.src") == 1, "feed").otherwise("raw").alias("source"),
                       *[F.col(f"v.{c}").alias(c) for c in ("fetched_at", "page_id", "record_index")])
@@ -61,18 +73,14 @@ def upsert(raw: DataFrame, feed: DataFrame) -> DataFrame:
     return merge(raw, feed).drop("page_id", "record_index")
 
 
-def version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each request's versions as validity intervals.
-
-    Versions with a non-NULL ``updated_date``; identical versions (all 14 columns) count once,
-    keeping their earliest position (raw before feed, then the earlier fetch). Ordered by
-    ``updated_date``, then that position (remaining ties by the other columns).
+def _versions_in_order(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each request's distinct versions with their number and the time and status of the next one.
 
     Identical copies collapse in a partial-combining aggregation. Versions are then numbered
     inside (request, hour of ``updated_date``) buckets, and each bucket's offset comes from a
-    running sum over a summary with one row per bucket; the interval end of a bucket's last
-    version is the next bucket's first time. No step holds all versions of one request in one
-    task, however many a request has.
+    running sum over a summary with one row per bucket; what follows a bucket's last version is
+    the next bucket's first. No step holds all versions of one request in one task, however many
+    a request has. The summary is taken from the numbered versions, so both use one shuffle.
     """
     raw_side = raw.select(*schemas.RAW_COLUMNS, F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("fetched_at"))
     feed_side = feed.select(*schemas.RAW_COLUMNS, F.lit(1).alias("src"), "fetched_at")
@@ -83,32 +91,37 @@ def version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
              "method_received_desc", "created_date", "location_county", "location_city", "location_zip_code",
              "location_x", "location_y", "location_lat", "location_long"]
     local = Window.partitionBy("request_id", "bucket").orderBy(*order)
-    numbered = (versions.withColumn("local_no", F.row_number().over(local))
-                .withColumn("next_local", F.lead("updated_date").over(local)))
+    version = F.struct("updated_date", "status_desc")
+    numbered = versions.withColumn("local_no", F.row_number().over(local)).withColumn("next_local", F.lead(version).over(local))
     across = Window.partitionBy("request_id").orderBy("bucket")
-    buckets = (versions.groupBy("request_id", "bucket")
-               .agg(F.count(F.lit(1)).alias("n"), F.min("updated_date").alias("first_time"))
+    buckets = (numbered.groupBy("request_id", "bucket")
+               .agg(F.max("local_no").alias("n"), F.min(F.struct("local_no", version.alias("version"))).alias("first"))
                .withColumn("before", F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
                                                 F.lit(0)))
-               .withColumn("next_first", F.lead("first_time").over(across))
+               .withColumn("next_first", F.lead("first.version").over(across))
                .select("request_id", "bucket", "before", "next_first"))
-    out = numbered.join(buckets, ["request_id", "bucket"])
-    valid_to = F.coalesce(F.col("next_local"), F.col("next_first"))
-    return out.select("request_id", (F.col("before") + F.col("local_no")).cast("int").alias("version_no"),
-                      "status_desc", "status_date", F.col("updated_date").alias("valid_from"),
-                      valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+    return (numbered.join(buckets, ["request_id", "bucket"])
+            .withColumn("version_no", (F.col("before") + F.col("local_no")).cast("int"))
+            .withColumn("next", F.coalesce("next_local", "next_first")))
 
 
-def status_transitions(history: DataFrame) -> DataFrame:
-    """Counts of consecutive-version status changes (NULL equal only to NULL).
+def version_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each request's versions as validity intervals.
 
-    Consecutive versions are paired by an equi-join on (request, version number), whose keys are
-    unique, so no request's versions need to meet in one task.
+    Versions with a non-NULL ``updated_date``; identical versions (all 14 columns) count once,
+    keeping their earliest position (raw before feed, then the earlier fetch). Ordered by
+    ``updated_date``, then that position (remaining ties by the other columns).
     """
-    a = history.select("request_id", "version_no", F.col("status_desc").alias("from_status"))
-    b = history.select("request_id", (F.col("version_no") - 1).alias("version_no"), F.col("status_desc").alias("to_status"))
-    pairs = a.join(b, ["request_id", "version_no"]).filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
-    return pairs.groupBy("from_status", "to_status").agg(
+    return _versions_in_order(raw, feed).select(
+        "request_id", "version_no", "status_desc", "status_date", F.col("updated_date").alias("valid_from"),
+        F.col("next.updated_date").alias("valid_to"), F.col("next").isNull().alias("is_current"))
+
+
+def status_transitions(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Counts of status changes from one version of a request to the next (NULL equal only to NULL)."""
+    changed = (_versions_in_order(raw, feed).filter(F.col("next").isNotNull() & ~F.col("status_desc").eqNullSafe(F.col("next.status_desc")))
+               .select("request_id", F.col("status_desc").alias("from_status"), F.col("next.status_desc").alias("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("request_id").alias("requests"))
 
 
@@ -127,7 +140,8 @@ def stale_updates(raw: DataFrame, feed: DataFrame) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, -1))
     f = f.withColumn("in_bucket_max", F.max("updated_date").over(inside))
     across = Window.partitionBy("request_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (feed.withColumn("bucket", hour).groupBy("request_id", "bucket").agg(F.max("updated_date").alias("m"))
+    # Taken from the rows with their running maximum, so that both use one shuffle of the feed.
+    buckets = (f.groupBy("request_id", "bucket").agg(F.max(F.greatest("updated_date", "in_bucket_max")).alias("m"))
                .withColumn("earlier_max", F.max("m").over(across)).select("request_id", "bucket", "earlier_max"))
     f = f.join(buckets, ["request_id", "bucket"]).join(raw_max, "request_id", "left")
     newest = F.greatest("raw_max", "earlier_max", "in_bucket_max")
@@ -139,19 +153,17 @@ def stale_updates(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
 def change_capture(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Classify each request the feed touched: new, unchanged, status_changed or changed."""
-    ids = feed.select("request_id").distinct()
-    before = latest_request_versions(raw).select("request_id", *[F.col(c).alias(f"b_{c}") for c in PAYLOAD],
-                                                 F.lit(True).alias("seen"))
-    after = upsert(raw, feed).select("request_id", *[F.col(c).alias(f"a_{c}") for c in PAYLOAD])
-    j = ids.join(before, "request_id", "left").join(after, "request_id")
+    before = F.max(F.when(F.col("src") == 0, _raw_version()))
+    both = (_both_sides(raw, feed).groupBy("request_id")
+            .agg(before.alias("b"), _winner().alias("a"), F.max("src").alias("touched")).filter(F.col("touched") == 1))
     same_all = F.lit(True)
     for c in PAYLOAD:
-        same_all = same_all & F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-    same_status = F.col("b_status_desc").eqNullSafe(F.col("a_status_desc"))
-    kind = (F.when(F.col("seen").isNull(), "new").when(same_all, "unchanged")
+        same_all = same_all & F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
+    same_status = F.col("b.status_desc").eqNullSafe(F.col("a.status_desc"))
+    kind = (F.when(F.col("b").isNull(), "new").when(same_all, "unchanged")
             .when(~same_status, "status_changed").otherwise("changed"))
-    return j.select("request_id", kind.alias("change_kind"), F.col("b_status_desc").alias("old_status"),
-                    F.col("a_status_desc").alias("new_status"))
+    return both.select("request_id", kind.alias("change_kind"), F.col("b.status_desc").alias("old_status"),
+                       F.col("a.status_desc").alias("new_status"))
 
 
 def new_requests(records: DataFrame, raw: DataFrame) -> DataFrame:

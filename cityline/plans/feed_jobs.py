@@ -74,7 +74,7 @@ def request_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return versions.status_transitions(request_version_history(spark, tables_dir))
+    return versions.status_transitions(tables.read_raw_requests(spark, tables_dir), feed_versions(spark, tables_dir))
 
 
 def stale_feed_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityline.schemas import API_FIELD_ORDER
@@ -83,17 +83,15 @@ def pull_bounds(parsed_pages: DataFrame) -> DataFrame:
 def chosen_pages(parsed_pages: DataFrame) -> DataFrame:
     """The chosen usable fetch per (pull, offset) below the pull's end.
 
-    The choice is an aggregation to one page id per (pull, offset) - a small table - joined back
-    to the pages, so page bodies are not moved through the aggregation.
+    Pages are chosen on facts without their bodies, one small row per page. The bodies are then
+    kept or dropped by page id, so those of one long pull never gather on one key.
     """
-    usable = parsed_pages.filter("usable")
-    pick = (usable.groupBy("pull_id", "page_offset")
-            .agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
-            .select(F.col("best.page_id").alias("page_id")))
-    ends = pull_bounds(parsed_pages).select("pull_id", "end_offset")
-    return (usable.join(pick, "page_id", "left_semi")
-            .join(ends, "pull_id")
-            .filter(F.col("page_offset") < F.col("end_offset")))
+    empty = F.max(F.col("n_records") == 0)
+    offsets = (parsed_pages.filter("usable").groupBy("pull_id", "page_offset")
+               .agg(F.max(F.struct("fetched_at", "page_id")).alias("best"), empty.alias("empty")))
+    end = F.min(F.when(F.col("empty"), F.col("page_offset"))).over(Window.partitionBy("pull_id"))
+    pick = offsets.withColumn("end_offset", end).filter(F.col("page_offset") < F.col("end_offset"))
+    return parsed_pages.join(pick.select(F.col("best.page_id").alias("page_id")), "page_id", "left_semi")
 
 
 def incomplete_pulls(parsed_pages: DataFrame) -> DataFrame:

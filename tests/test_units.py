@@ -126,7 +126,7 @@ def test_version_history_across_hour_buckets(spark):
     assert [h["valid_to"] for h in hist] == times[1:] + [None]
     assert [h["is_current"] for h in hist] == [False] * 4 + [True]
     trans = {(r["from_status"], r["to_status"]): r["transitions"]
-             for r in versions.status_transitions(versions.version_history(raw, feed)).collect()}
+             for r in versions.status_transitions(raw, feed).collect()}
     assert trans == {("New", "Open"): 1, ("Open", "Closed"): 1, ("Closed", "Open"): 1}
 
 
