@@ -151,50 +151,46 @@ def duplicate_request_clusters(stage: DataFrame, max_metres: float = 100.0, max_
     transitively; one row per node in a cluster of two or more.
 
     Nodes of one (type, point) inside one 24-hour bucket are all within 24 hours of each other,
-    so they are linked to the bucket's least node instead of to each other. Links between
-    buckets come from a join of bucket summaries (least node, first and last time) over a grid of
-    ``max_metres`` cells and adjacent time buckets; each candidate pair is confirmed with the
-    great-circle distance and, for adjacent buckets, the gap between the earlier bucket's last
-    time and the later bucket's first. No step pairs up the nodes of one point.
+    so only the buckets are linked, each with a short id, its least node and its first and last
+    time. Links come from a join over a grid of ``max_metres`` cells and adjacent time buckets;
+    each candidate pair is confirmed with the great-circle distance and, for adjacent buckets, the
+    gap between the earlier bucket's last time and the later bucket's first. A bucket looks at
+    half of its neighbours, as the other half look at it. Buckets and links are stored once.
     """
     window_us = int(max_hours * 3600 * 1_000_000)
     cols = ["request_id", "type_desc", "created_date", "location_lat", "location_long"]
+    point = ["type_desc", "location_lat", "location_long", "tb"]
     nodes = (_geocoded(stage).select(*cols).distinct()
-             .withColumn("node", F.struct(*cols))
              .withColumn("t", _micros("created_date"))
              .withColumn("tb", F.floor(F.col("t") / window_us)))
-    point = ["type_desc", "location_lat", "location_long", "tb"]
-    buckets = nodes.groupBy(*point).agg(F.min("node").alias("rep"), F.min("t").alias("t_min"), F.max("t").alias("t_max"))
-    member_edges = nodes.join(buckets.select(*point, "rep"), point).select(F.col("node").alias("u"), F.col("rep").alias("v"))
+    buckets = (nodes.groupBy(*point)
+               .agg(F.min("request_id").alias("least_request"), F.count(F.lit(1)).alias("n"), F.min("t").alias("t_min"), F.max("t").alias("t_max"))
+               .withColumn("id", F.monotonically_increasing_id()).checkpoint())
 
     deg = max_metres / (EARTH_RADIUS_M * math.pi / 180.0)
     max_abs_lat = buckets.agg(F.max(F.abs("location_lat"))).first()[0] or 0.0
     cos_min = max(math.cos(math.radians(min(abs(max_abs_lat) + deg, 89.0))), 1e-6)
     cells = (buckets.withColumn("cy", F.floor(F.col("location_lat") / deg))
              .withColumn("cx", F.floor(F.col("location_long") * cos_min / deg)))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"), F.lit(dt).alias("dt"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1) for dt in (-1, 0, 1)])
-    probe = (cells.select("type_desc", "cy", "cx", "tb", "rep", "t_min", "t_max", "location_lat", "location_long",
-                          F.explode(offsets).alias("o"))
+    steps = [(dt, dy, dx) for dt in (-1, 0, 1) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dt, dy, dx) >= (0, 0, 0)]
+    offsets = F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dt, dy, dx in steps])
+    probe = (cells.withColumn("o", F.explode(offsets))
              .select("type_desc", (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cx") + F.col("o.dx")).alias("cx"),
-                     (F.col("tb") + F.col("o.dt")).alias("tb"), F.col("rep").alias("rep_b"),
-                     F.col("t_min").alias("t_min_b"), F.col("t_max").alias("t_max_b"),
+                     (F.col("tb") + F.col("o.dt")).alias("tb"), (F.col("o") == F.struct(F.lit(0), F.lit(0), F.lit(0))).alias("same_cell"),
+                     F.col("id").alias("id_b"), F.col("t_min").alias("t_min_b"), F.col("t_max").alias("t_max_b"),
                      F.col("location_lat").alias("lat_b"), F.col("location_long").alias("long_b")))
-    pairs = cells.join(probe, ["type_desc", "cy", "cx", "tb"]).filter(F.col("rep") < F.col("rep_b"))
-    # Candidates joined on the probe's shifted key: the other bucket sits at tb - dt.
-    gap_ok = (F.greatest(F.col("t_min"), F.col("t_min_b")) - F.least(F.col("t_max"), F.col("t_max_b")) <= window_us) | \
-             ((F.col("t_min") <= F.col("t_max_b")) & (F.col("t_min_b") <= F.col("t_max")))
+    pairs = cells.join(probe, ["type_desc", "cy", "cx", "tb"]).filter(~F.col("same_cell") | (F.col("id") < F.col("id_b")))
+    gap_ok = F.greatest("t_min", "t_min_b") - F.least("t_max", "t_max_b") <= window_us
     near = haversine_m(F.col("location_lat"), F.col("location_long"), F.col("lat_b"), F.col("long_b")) <= max_metres
-    link_edges = pairs.filter(near & gap_ok).select(F.col("rep").alias("u"), F.col("rep_b").alias("v"))
+    links = pairs.filter(near & gap_ok).select(F.col("id").alias("u"), F.col("id_b").alias("v")).checkpoint()
 
-    labels = connected_components(member_edges.unionByName(link_edges))
+    labels = connected_components(links).withColumnRenamed("node", "id")
+    labelled = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     # Sizes by aggregation joined back on the label (not a window per cluster), so one giant
     # cluster is counted with a partial combine and its rows stay spread over tasks.
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    sized = labels.join(sizes, "label")
-    return (sized.filter(F.col("cluster_size") >= 2)
-            .select(*[F.col(f"node.{c}").alias(c) for c in cols],
-                    F.col("label.request_id").alias("cluster_id"), F.col("cluster_size").cast("long")))
+    clusters = (labelled.groupBy("label").agg(F.min("least_request").alias("cluster_id"), F.sum("n").cast("long").alias("cluster_size"))
+                .filter(F.col("cluster_size") >= 2))
+    return nodes.join(labelled.join(clusters, "label").select(*point, "cluster_id", "cluster_size"), point).select(*cols, "cluster_id", "cluster_size")
 
 
 # Reference statements in DuckDB SQL over a ``stage`` relation, written independently of the
