@@ -240,9 +240,11 @@ def top_zip_codes(stage: DataFrame, k: int = 10) -> DataFrame:
                .withColumn("pos", F.row_number().over(lead))
                .filter(F.col("pos") == 1)
                .select("location_zip_code", "requests", F.col("method_received").alias("top_channel")))
-    per_zip = _with_share(per_zip)
     # A distributed top-k (each partition keeps its best k, then one merge), not a global window.
-    top = per_zip.orderBy(F.col("requests").desc(), F.col("location_zip_code").asc()).limit(k)
+    # ZIP codes are free text, so there may be many: their total is one aggregated row.
+    total = by_channel.agg(F.sum("n").alias("total"))
+    top = (per_zip.orderBy(F.col("requests").desc(), F.col("location_zip_code").asc()).limit(k)
+           .crossJoin(F.broadcast(total)).withColumn("share", F.col("requests") / F.col("total")))
     rank = Window.orderBy(F.col("requests").desc(), F.col("location_zip_code").asc())
     return (top.withColumn("zip_rank", F.row_number().over(rank).cast("int"))
             .select("zip_rank", "location_zip_code", "requests", "share", "top_channel"))
