@@ -18,7 +18,8 @@ from cityline.streaming import feed_stream
 def _land(spark: SparkSession, tables_dir: str, root: str) -> feed_stream.FeedLander:
     specs = feed.load_field_specs(tables.read_field_specs(spark, tables_dir))
     lander = feed_stream.FeedLander(spark, root, specs)
-    pages = feed_stream.page_stream(spark, tables_dir, file_glob="api_pages.parquet")
+    # As a pattern the path may name a single file or a folder of files; a file stream refuses a plain file.
+    pages = feed_stream.page_stream(spark, tables.table_path(tables_dir, "{api_pages}"), files_per_batch=None)
     lander.run(pages, os.path.join(root, "checkpoints", "landing")).awaitTermination()
     return lander
 

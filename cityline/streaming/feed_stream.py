@@ -42,10 +42,16 @@ LANDED_SCHEMA = T.StructType([T.StructField("fetched_at", T.TimestampType()), T.
                               T.StructField("record_index", T.IntegerType())] + list(schemas.RAW_SCHEMA.fields))
 
 
-def page_stream(spark: SparkSession, pages_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The page table as a stream: each new Parquet file under ``pages_dir`` is a micro-batch."""
-    return (spark.readStream.schema(schemas.API_PAGES_SCHEMA).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(pages_dir))
+def page_stream(spark: SparkSession, pages_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
+    """The page table as a stream: each new Parquet file under ``pages_dir`` is a micro-batch.
+
+    Files that aren't in fetch order belong in one micro-batch, which lands the first usable fetch
+    of all its files; ``files_per_batch=None`` takes all files that are there.
+    """
+    stream = spark.readStream.schema(schemas.API_PAGES_SCHEMA).option("pathGlobFilter", file_glob)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(pages_dir)
 
 
 def _attempt_id() -> str:

@@ -1,8 +1,11 @@
 """Streaming jobs: exactly-once landing across restarts, current state, hourly intake."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -81,3 +84,26 @@ def test_hourly_intake_counts_each_new_request_once(spark, sf001):
                            F.coalesce(channel.lookup(F.col("f.method_received_desc")), F.lit("other")).alias("method_received"))
               .groupBy("hour_start", "method_received").agg(F.count(F.lit(1)).alias("new_requests")))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+@pytest.fixture
+def folder_tables(spark, tiny, tmp_path):
+    """Tables whose page table is a folder of two files, the later fetch in the older file. All requests are made up for the test."""
+    def page(page_id, minute, status):
+        record = {"sr_number": "r1", "sr_status_desc": status, "sr_created_date": "2024-01-01T10:30:00", "sr_updated_date": "2024-01-05T00:00:00"}
+        row = (page_id, 1, dt.datetime(2024, 1, 6, 0, minute), 0, 10, 200, json.dumps([record]))
+        names = ["page_id", "pull_id", "fetched_at", "page_offset", "page_limit", "status_code", "body"]
+        frame = spark.createDataFrame([row], names)
+        frame.select(*[F.col(f.name).cast(f.dataType) for f in schemas.API_PAGES_SCHEMA]).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "api_pages.parquet"))
+
+    page(2, 5, "Closed")
+    page(1, 0, "Open")
+    for name in ("field_specs", "code_map", "raw_requests"):
+        os.symlink(os.path.join(tiny, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def test_current_status_from_a_folder_of_pages(spark, folder_tables):
+    assert streams.stream_feed_to_raw(spark, folder_tables).count() == 1
+    assert [(r.request_id, r.status_desc) for r in streams.stream_current_status(spark, folder_tables).collect()] == [("r1", "Open")]
