@@ -107,3 +107,8 @@ def folder_tables(spark, tiny, tmp_path):
 def test_current_status_from_a_folder_of_pages(spark, folder_tables):
     assert streams.stream_feed_to_raw(spark, folder_tables).count() == 1
     assert [(r.request_id, r.status_desc) for r in streams.stream_current_status(spark, folder_tables).collect()] == [("r1", "Open")]
+
+
+def test_hourly_intake_from_a_folder_of_pages(spark, folder_tables):
+    found = streams.stream_hourly_intake_by_channel(spark, folder_tables).collect()
+    assert [tuple(r) for r in found] == [(dt.datetime(2024, 1, 1, 10), "other", 1)]
