@@ -112,3 +112,8 @@ def test_current_status_from_a_folder_of_pages(spark, folder_tables):
 def test_hourly_intake_from_a_folder_of_pages(spark, folder_tables):
     found = streams.stream_hourly_intake_by_channel(spark, folder_tables).collect()
     assert [tuple(r) for r in found] == [(dt.datetime(2024, 1, 1, 10), "other", 1)]
+
+
+def test_open_watch_from_a_folder_of_pages(spark, folder_tables):
+    found = streams.stream_open_request_watch(spark, folder_tables).collect()
+    assert [(r.request_id, r.status, r.created_date) for r in found] == [("r1", "Open", dt.datetime(2024, 1, 1, 10, 30))]
