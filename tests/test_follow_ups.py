@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from itertools import product
 from math import floor
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from cityline.operators.follow_ups import follow_up_sequences
+from cityline.operators.follow_ups import count_places, follow_up_sequences
 from cityline.plans.context import stage_rows
 
 
@@ -40,3 +42,10 @@ def test_order_time_limit_and_missing_places(spark):
     assert {(r.sequence, r.steps, r.places, r.prefix_places, r.follow_share) for r in found.collect()} == {
         ("a > c", 2, 1, 1, 1.0), ("b > c", 2, 1, 1, 1.0), ("c > a", 2, 1, 1, 1.0)}
     assert follow_up_sequences(stage.limit(0)).count() == 0
+
+
+def test_busy_places_leave_a_task_as_counts():
+    days, types = np.repeat([1, 2, 3], 40), np.tile([f"t{i:02}" for i in range(40)], 3)
+    places = pd.DataFrame({"days": [days] * 50, "types": [types] * 50})
+    found = pd.concat(count_places(iter([places[:20], places[20:]]), 90, 3))
+    assert len(found) == 40 + 40 ** 2 + 40 ** 3 and set(found["places"]) == {50}
