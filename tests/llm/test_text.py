@@ -64,6 +64,17 @@ def test_the_least_hashes_are_taken(spark, most):
     assert quality_rules.least_hashes(rows.limit(0), most).count() == 0
 
 
+def test_the_quality_fit_counts_all_labelled_rows(spark):
+    words = F.col("id") % 50 + 100
+    rows = spark.range(30_000).select(*[(words if c in ("n_words", "n_distinct") else words * 5 if c == "word_chars" else F.lit(1)).cast("long").alias(c)
+                                        for c in quality_rules.STATISTICS], F.lit(1).alias("good"))
+    bad = rows.limit(40).withColumn("n_symbols", F.lit(90).cast("long")).withColumn("good", F.lit(0))
+    forest, threshold = quality_rules.fit(rows.unionByName(bad))
+    assert forest.n_rows == 30_000
+    assert (forest.scores(quality_rules.ratios(bad.toPandas())) > threshold).all()
+    assert not (forest.scores(quality_rules.ratios(rows.toPandas())) > threshold).any()
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark, tiny, sf001):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     judged = quality_rules.judge_quality(docs, labels).join(labels, "doc_id").where("NOT base_failed")
