@@ -136,6 +136,17 @@ def test_resumed_ingest_equals_one_run(spark, sf001):
     assert final.exceptAll(once).count() == 0 and once.exceptAll(final).count() == 0
 
 
+def test_the_number_of_batches_does_not_grow_with_the_pulls(spark, tiny):
+    # Made up for the test: each pull delivers one request, then an empty page.
+    rows = [(2 * pull + end, pull, end, 1, dt.datetime(2024, 1, 1), 200, "[]" if end else f'[{{"sr_number": "r{pull}"}}]')
+            for pull in range(100) for end in (0, 1)]
+    pages = spark.createDataFrame(rows, schemas.API_PAGES_SCHEMA)
+    wh = Warehouse(spark, _root())
+    landed = pipeline.resumable_ingest(wh, pages, feed.load_field_specs(tables.read_field_specs(spark, tiny)), run="r")
+    assert sorted(r.request_id for r in landed.collect()) == sorted(f"r{pull}" for pull in range(100))
+    assert len(os.listdir(f"{wh.root}/ingest-runs/r/batches")) <= pipeline.MOST_BATCHES
+
+
 def test_incremental_publish_equals_full_republish(spark, sf001):
     from cityline.operators.stage import transform, with_created_month
     root = _root()
