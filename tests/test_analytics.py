@@ -49,6 +49,11 @@ def test_duplicate_clusters_equal_brute_force(spark, tiny):
     assert got == expect
 
 
+def test_duplicate_clusters_broadcast_nothing(spark, tiny, capsys):
+    analytics.duplicate_request_clusters(spark, tiny).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_connected_components_on_long_chain(spark):
     # A made-up path graph 0-1-2-...-199: one component whatever the edge order.
     edges = spark.createDataFrame([(i + 1, i) for i in range(199)], "u long, v long")
