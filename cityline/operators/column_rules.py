@@ -69,14 +69,15 @@ def exceptions(rows: DataFrame, counts: DataFrame, rules: list[Rule], columns: l
     """The rows that break each rule, with the value that the rule lets expect.
 
     Of equally frequent values the least is expected. Broken combinations of values are found first, so
-    that ``rows`` are moved once, whatever the number of rules.
+    that ``rows`` are moved once, whatever the number of rules. Both joins are merge joins, as
+    combinations grow with the rows and stored ones look too small to Spark: it would broadcast them.
     """
     if not rules:
         return rows.limit(0).select(*[F.lit("").alias(c) for c in ("determinants", "dependent", "expected")], "*")
     expected = (_per_value(counts, rules).groupBy("rule", "key")
                 .agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("expected")))
     names = F.array(*[F.struct(F.lit(",".join(r.determinants)).alias("determinants"), F.lit(r.dependent).alias("dependent")) for r in rules])
-    broken = (counts.select(F.struct(*columns).alias("own"), _by_rule(rules)).select("own", "r.*").join(expected, ["rule", "key"])
+    broken = (counts.select(F.struct(*columns).alias("own"), _by_rule(rules)).select("own", "r.*").join(expected.hint("merge"), ["rule", "key"])
               .where(~F.col("value").eqNullSafe(F.col("expected"))).select("own", "expected", names[F.col("rule")].alias("name")))
     same = [rows[c].eqNullSafe(F.col(f"own.{c}")) for c in columns]
-    return rows.join(broken, same).select("name.determinants", "name.dependent", "expected", *[rows[c] for c in rows.columns])
+    return rows.join(broken.hint("merge"), same).select("name.determinants", "name.dependent", "expected", *[rows[c] for c in rows.columns])

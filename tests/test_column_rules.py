@@ -56,3 +56,14 @@ def test_no_rows(spark):
     counts = column_rules.value_counts(rows, ["a", "b"])
     assert column_rules.find_rules(counts, ["a", "b"]) == [] and column_rules.rules_table(counts, []).count() == 0
     assert column_rules.exceptions(rows, counts, [], ["a", "b"]).count() == 0
+
+
+def test_no_value_combinations_are_broadcast(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "a", "x")] * 30 + [(2, "a", "y")], "id int, a string, b string").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    column_rules.value_counts(rows, ["a", "b"]).write.parquet(f"{tmp_path}/counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    broken = column_rules.exceptions(rows, counts, column_rules.find_rules(counts, ["a", "b"]), ["a", "b"])
+    assert [(r.id, r.expected) for r in broken.collect()] == [(2, "x")]
+    broken.explain()
+    assert "Broadcast" not in capsys.readouterr().out
