@@ -142,6 +142,21 @@ def tree_links(sets: list[np.ndarray], part: np.ndarray, percent: int) -> list[t
     return links
 
 
+def _with_keys_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """All ``texts`` whose ``text_key`` is in ``wanted``, and few others, found without moving the texts.
+
+    Each wanted key marks one of at least 16 bits a key. The bits are sent to the texts, in pages of
+    4 KB. They take 16 MB at most: with more keys they let more of the other texts through.
+    """
+    pages = min(4096, wanted.count() // 2048 + 1)
+    place = F.pmod(F.xxhash64("text_key"), F.lit(pages * 32768))
+    page, bit = F.pmod(place, F.lit(pages)).alias("page"), F.floor(place / pages).alias("bit")
+    marks = wanted.select(page, bit).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.select("*", page, bit).join(F.broadcast(marks), "page")
+            .where(F.getbit(byte, F.pmod("bit", F.lit(8)).cast("int")) == 1).select(*texts.columns))
+
+
 def _compared(cells: DataFrame, texts: DataFrame, words_per_run: int, percent: int) -> DataFrame:
     """(u, v): links between the sets of each cell. ``cells`` has segment, low, high, key, text_key and part."""
     wanted = stored(cells.groupBy("text_key", "key", "part").agg(F.collect_list(F.struct("segment", "low", "high")).alias("cells")))
@@ -167,9 +182,7 @@ def _compared(cells: DataFrame, texts: DataFrame, words_per_run: int, percent: i
                     yield pd.DataFrame({"u": keys[order][u], "v": keys[order][v]})
 
     cell = ["segment", "low", "high"]
-    # The keys alone are a small table, which Spark can send to the texts instead of moving these.
-    keys = stored(wanted.select("text_key").distinct())
-    once = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
+    once = _with_keys_of(wanted, texts).dropDuplicates(["text_key"])
     return (once.join(wanted, "text_key").select("key", "part", "text", "cells")
             .mapInPandas(spread, "segment long, low int, high int, key binary, part binary, runs binary")
             .repartition(*cell).sortWithinPartitions(*cell).mapInPandas(link, "u binary, v binary"))
@@ -181,7 +194,9 @@ def set_components(sets: DataFrame, texts: DataFrame, words_per_run: int, percen
     ``sets`` has one row a set: ``key``, ``text_key`` of a text that has it, ``n`` and ``segments``.
     """
     # Short rows, moved once: most segments are in one set only. Should two sets share a hash, both are compared.
-    members = sets.select(F.xxhash64("key").alias("set"), F.explode("segments").alias("segment")).repartition("segment")
+    # The join below skips null segments. There are none, but without the same filter here Spark moves the rows twice.
+    members = (sets.select(F.xxhash64("key").alias("set"), F.explode("segments").alias("segment"))
+               .where("segment IS NOT NULL").repartition("segment"))
     again = members.groupBy("segment").agg(F.count(F.lit(1)).alias("size"), F.bit_xor("set").alias("a"), F.bit_xor(F.xxhash64("set")).alias("b"))
     # Segments shared by the same sets count once.
     again = again.where("size > 1").groupBy("a", "b", "size").agg(F.min("segment").alias("segment")).select("segment", "size")
@@ -232,7 +247,7 @@ def linked_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(utf8(text))).alias("text_key"), coded(utf8(text)).alias("set"))
                   .select("doc_id", "text_key", "set.*"))
     filled = rows.where("n > 0")
-    sets = filled.where(F.size("segments") > 0).dropDuplicates(["key"]).select("key", "text_key", "n", "segments")
+    sets = stored(filled.where(F.size("segments") > 0).dropDuplicates(["key"]).select("key", "text_key", "n", "segments"))
     labels = set_components(sets, texts, words_per_run, percent)
     least = filled.groupBy("key").agg(F.min("doc_id").alias("least"))
     named = least.join(labels, least["key"] == labels["node"], "left").select("key", "least", F.coalesce("label", "key").alias("label"))

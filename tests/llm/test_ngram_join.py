@@ -78,3 +78,24 @@ def test_repeated_rows_null_ids_extra_columns_and_an_empty_table(spark):
     found = sorted(map(tuple, ngram_join.linked_documents(docs).collect()), key=str)
     assert found == [(7, 1, 7), (7, 1, 7), (None, 1, 7), (None, 1, None)]
     assert ngram_join.linked_documents(docs.limit(0)).collect() == []
+
+
+def test_only_texts_that_are_compared_are_moved(spark):
+    texts = spark.range(20_000).selectExpr("unhex(md5(string(id))) text_key", "string(id) text")
+    wanted = texts.where("text % 10 = 0").select("text_key")
+    found = {int(r.text) for r in ngram_join._with_keys_of(wanted, texts).collect()}
+    assert found >= set(range(0, 20_000, 10))
+    assert len(found) < 4_000
+    assert ngram_join._with_keys_of(wanted.limit(0), texts).count() == 0
+
+
+def test_component_search_leaves_few_shuffle_files(spark):
+    def files():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    chain = spark.range(200).selectExpr("id u", "id + 1 v")
+    before = files()
+    labels = ngram_join.connected_components(chain)
+    # Each round leaves the small shuffle of its check sum only.
+    assert files() - before < 100
+    assert {tuple(r) for r in labels.collect()} == {(i, 0) for i in range(201)}
