@@ -1,6 +1,7 @@
 """Near-duplicates, repeated strings and copied passages against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -8,7 +9,7 @@ import numpy as np
 import xxhash
 
 from cityline.llm import factors, simhash, suffixes
-from tests.llm.helpers import documents
+from tests.llm.helpers import documents, sentence, text_table
 
 
 def fingerprint(text):
@@ -70,6 +71,17 @@ def test_repeated_strings(spark, monkeypatch):
     assert Counter(map(tuple, suffixes.remove_repeats(docs, length=120).collect())) == expected
 
 
+def test_documents_are_returned_without_their_repeats(spark, tmp_path):
+    passage, other = (sentence(random.Random(seed), 120) for seed in (1, 2))
+    assert len(passage) > 400 and len(other) > 400
+    # é and ĩ end in the same byte, so the repeated string starts inside of both.
+    texts = {1: f"one é{passage}.", 2: f"two ĩ{passage}!", 3: other, 4: "short, with é", 5: None, 6: passage[:399]}
+    text_table(spark, list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = suffixes.document_repeats(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: "one .", 2: "two !", 3: other, 4: "short, with é", 5: "", 6: passage[:399]}
+    assert {r.doc_id: r.n_removed for r in rows} == {i: len(passage) + 1 if i < 3 else 0 for i in texts}
+
+
 def test_one_place_of_each_string_stays(spark):
     docs = documents(spark).dropDuplicates(["text"])
     cut = suffixes.without_repeats(docs, length=120)
